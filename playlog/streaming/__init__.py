@@ -1,0 +1 @@
+"""Streaming and incremental pipelines: running counts, sessions, ingestion."""
