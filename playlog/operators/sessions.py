@@ -10,22 +10,21 @@ session when it is the user's first, or when ``t`` minus the previous play's
 
 Plays with equal times always share a session.
 
-**How it scales.** A plain ``Window.partitionBy(user)`` would sort one user's
-entire history in one task; a shared account holding a large share of all
-plays would then dominate the job. Instead each user's timeline is cut into
-fixed time buckets (an hour by default, any width gives the same answer):
-
-1. a window partitioned by ``(user, bucket)`` flags session starts inside
-   each bucket, so a hot user's plays spread over many tasks;
-2. a small per-``(user, bucket)`` summary (first and last time, number of
-   starts) is chained with a window over each user's *buckets*, deciding
-   whether a bucket's first play continues the previous bucket's session and
-   how many sessions came before it;
-3. the summary is joined back on ``(user, bucket)``; the play side is
-   already partitioned on that key by step 1, so it is not shuffled again.
-
-The per-user summary has one row per active bucket, bounded by the time span
-of the log over the bucket width, not by the number of plays.
+**How it scales.** Each user's timeline is cut into buckets exactly one gap
+limit wide. Two plays in the same bucket are less than a limit apart, so a
+bucket never holds a session boundary: every bucket lies inside one session,
+and only the step from one non-empty bucket to the next can open a session.
+So sessionization needs no sort of the plays at all:
+
+1. plays are aggregated per ``(user, bucket)`` (first and last time, count),
+   combined map-side before the shuffle, so a user holding a large share of
+   all plays is spread over many buckets and many tasks;
+2. a window over each user's *buckets* (at most the log's time span over the
+   limit, whatever the number of plays) chains them into sessions;
+3. session bounds are aggregated from the bucket rows; per-play labels and
+   track lists join back on ``(user, bucket)``.
+
+No task ever sorts or holds a user's whole history of plays.
 """
 
 from __future__ import annotations
@@ -40,9 +39,8 @@ MERGE = "merge"
 BOUNDARIES = (SPLIT, MERGE)
 
 DEFAULT_GAP_SECONDS = 1200
-DEFAULT_BUCKET_SECONDS = 3600
 
-# Helper columns added by ``label_sessions``; ``summarize_sessions`` drops them.
+# Helper columns: epoch time in the session precision, and its bucket.
 TICK = "_t"
 BUCKET = "_bucket"
 
@@ -55,59 +53,61 @@ def _breaks(gap: Column, limit: int, boundary: str) -> Column:
     raise ValueError(f"boundary must be one of {BOUNDARIES}, got {boundary!r}")
 
 
-def label_sessions(
+def _timed(plays: DataFrame, limit: int, precision: str) -> DataFrame:
+    return (
+        plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .withColumn(TICK, epoch_ticks("ts", precision))
+        .withColumn(BUCKET, floor_div(F.col(TICK), limit))
+    )
+
+
+def session_buckets(
     plays: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     boundary: str = SPLIT,
     precision: str = "s",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``session_seq`` (a user's session number from 1) to every timed play.
+    """One row per non-empty ``(user_id, _bucket)`` with its ``session_seq``.
 
-    Rows with a null ``user_id`` or ``ts`` are left out. All input columns are
-    kept, plus the helper columns ``_t`` (epoch time in ``precision``, rounded
-    down) and ``_bucket``.
+    Columns: ``user_id, _bucket, _first, _last`` (epoch times in the
+    precision), ``started_at, ended_at`` (first and last ``ts``),
+    ``play_count`` and ``session_seq`` (the user's session number from 1).
     """
-    unit = ticks_per_second(precision)
-    limit = gap_seconds * unit
-    if bucket_seconds <= 0:
-        raise ValueError("bucket_seconds must be positive")
-
-    timed = (
-        plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-        .withColumn(TICK, epoch_ticks("ts", precision))
-        .withColumn(BUCKET, floor_div(F.col(TICK), bucket_seconds * unit))
+    limit = gap_seconds * ticks_per_second(precision)
+    if limit <= 0:
+        raise ValueError("gap_seconds must be positive")
+    buckets = _timed(plays, limit, precision).groupBy("user_id", BUCKET).agg(
+        F.min(TICK).alias("_first"),
+        F.max(TICK).alias("_last"),
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count(F.lit(1)).alias("play_count"),
     )
-
-    # 1. Starts inside each (user, bucket); the bucket's first play is a
-    #    tentative start, settled in step 2. The running sum uses the default
-    #    RANGE frame, so plays with equal times get equal counts.
-    local = Window.partitionBy("user_id", BUCKET).orderBy(TICK)
-    prev = F.lag(TICK).over(local)
-    flagged = timed.withColumn(
-        "_start", F.when(prev.isNull() | _breaks(F.col(TICK) - prev, limit, boundary), 1).otherwise(0)
-    ).withColumn("_local_seq", F.sum("_start").over(local))
-
-    # 2. Chain the buckets of each user.
     per_user = Window.partitionBy("user_id").orderBy(BUCKET)
-    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("_last").over(per_user)
-    buckets = (
-        flagged.groupBy("user_id", BUCKET)
-        .agg(F.min(TICK).alias("_first"), F.max(TICK).alias("_last"), F.sum("_start").alias("_starts"))
-        .withColumn(
-            "_opens",
-            F.when(prev_last.isNull() | _breaks(F.col("_first") - prev_last, limit, boundary), 1).otherwise(0),
-        )
-        .withColumn("_before", F.coalesce(F.sum(F.col("_starts") - 1 + F.col("_opens")).over(earlier), F.lit(0)))
-        .select("user_id", BUCKET, "_opens", "_before")
-    )
+    opens = F.when(prev_last.isNull() | _breaks(F.col("_first") - prev_last, limit, boundary), 1).otherwise(0)
+    running = per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return buckets.withColumn("_opens", opens).withColumn(
+        "session_seq", F.sum("_opens").over(running).cast("long")
+    ).drop("_opens")
+
 
-    # 3. Global session number = sessions of earlier buckets + local number,
-    #    less one when the bucket's first play continues an earlier session.
-    labelled = flagged.join(buckets, ["user_id", BUCKET])
-    seq = (F.col("_before") + F.col("_local_seq") - 1 + F.col("_opens")).cast("long")
-    return labelled.withColumn("session_seq", seq).drop("_start", "_local_seq", "_opens", "_before")
+def label_sessions(
+    plays: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    boundary: str = SPLIT,
+    precision: str = "s",
+) -> DataFrame:
+    """Add ``session_seq`` (a user's session number from 1) to every timed play.
+
+    Rows with a null ``user_id`` or ``ts`` are left out. All input columns are
+    kept, plus the helper columns ``_t`` (epoch time in ``precision``, rounded
+    down) and ``_bucket``. Plays join their bucket's session number on
+    ``(user, bucket)``.
+    """
+    limit = gap_seconds * ticks_per_second(precision)
+    buckets = session_buckets(plays, gap_seconds, boundary, precision).select("user_id", BUCKET, "session_seq")
+    return _timed(plays, limit, precision).join(buckets, ["user_id", BUCKET])
 
 
 def ordered_titles(ts: str = "ts", title: str = "track_name") -> Column:
@@ -117,13 +117,12 @@ def ordered_titles(ts: str = "ts", title: str = "track_name") -> Column:
 
 
 def summarize_sessions(labelled: DataFrame, with_tracks: bool = True) -> DataFrame:
-    """One row per ``(user_id, session_seq)`` of labelled plays.
+    """One row per ``(user_id, session_seq)`` of plays labelled by ``label_sessions``.
 
     Columns ``started_at``, ``ended_at`` (first and last ``ts``), ``duration``
     (last minus first epoch time, in the labelling precision), ``play_count``
     (all plays, null titles included) and, with ``with_tracks``,
-    ``tracks_played``. Partial aggregation combines each bucket's plays before
-    the shuffle on the session key.
+    ``tracks_played``.
     """
     aggs = [
         F.min("ts").alias("started_at"),
@@ -136,17 +135,88 @@ def summarize_sessions(labelled: DataFrame, with_tracks: bool = True) -> DataFra
     return labelled.groupBy("user_id", "session_seq").agg(*aggs)
 
 
+def _bounds(buckets: DataFrame) -> DataFrame:
+    return buckets.groupBy("user_id", "session_seq").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        (F.max("_last") - F.min("_first")).alias("duration"),
+        F.sum("play_count").alias("play_count"),
+    )
+
+
+def _bucket_titles(plays: DataFrame, limit: int, precision: str) -> DataFrame:
+    """Per ``(user, bucket)``: its titles as ``(ts, title)`` pairs, combined map-side."""
+    pair = F.when(F.col("track_name").isNotNull(), F.struct(F.col("ts").alias("ts"), F.col("track_name").alias("t")))
+    return _timed(plays, limit, precision).groupBy("user_id", BUCKET).agg(F.collect_list(pair).alias("_pairs"))
+
+
 def sessions(
     plays: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     boundary: str = SPLIT,
     precision: str = "s",
     with_tracks: bool = True,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Every session of every user (see ``summarize_sessions`` for columns)."""
-    labelled = label_sessions(plays, gap_seconds, boundary, precision, bucket_seconds)
-    return summarize_sessions(labelled, with_tracks)
+    """Every session of every user.
+
+    Columns ``user_id, session_seq, started_at, ended_at, duration,
+    play_count`` and, with ``with_tracks``, ``tracks_played``: the session's
+    non-null titles ordered by ``(ts, title)``, repeats kept. Bounds come from
+    the bucket rows alone; track lists are gathered per bucket, then joined to
+    their session on ``(user, bucket)`` and concatenated.
+    """
+    buckets = session_buckets(plays, gap_seconds, boundary, precision)
+    bounds = _bounds(buckets)
+    if not with_tracks:
+        return bounds
+    tracks = session_tracks(plays, buckets, gap_seconds=gap_seconds, precision=precision)
+    return bounds.join(tracks, ["user_id", "session_seq"])
+
+
+def session_tracks(
+    plays: DataFrame,
+    buckets: DataFrame,
+    chosen: DataFrame | None = None,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    precision: str = "s",
+) -> DataFrame:
+    """``user_id, session_seq, tracks_played`` for the sessions in ``chosen`` (all if None).
+
+    ``buckets`` comes from ``session_buckets`` with the same rule. Titles are
+    gathered per bucket (combined map-side), matched to their session on
+    ``(user, bucket)`` and concatenated in ``(ts, title)`` order.
+    """
+    limit = gap_seconds * ticks_per_second(precision)
+    keys = buckets.select("user_id", BUCKET, "session_seq")
+    if chosen is not None:
+        keys = keys.join(chosen.select("user_id", "session_seq"), ["user_id", "session_seq"], "left_semi")
+    titled = _bucket_titles(plays, limit, precision).join(keys, ["user_id", BUCKET])
+    return titled.groupBy("user_id", "session_seq").agg(
+        F.transform(F.sort_array(F.flatten(F.collect_list("_pairs"))), lambda p: p["t"]).alias("tracks_played")
+    )
+
+
+def session_bounds(
+    plays: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    boundary: str = SPLIT,
+    precision: str = "s",
+) -> tuple[DataFrame, DataFrame]:
+    """``(buckets, bounds)``: the bucket map and per-session bounds without tracks."""
+    buckets = session_buckets(plays, gap_seconds, boundary, precision)
+    return buckets, _bounds(buckets)
+
+
+def tracks_between(plays: DataFrame, spans: DataFrame) -> DataFrame:
+    """Track lists of sessions given by ``spans`` (``user_id, started_at, ended_at``).
+
+    ``spans`` must be small (a top-k list): it is broadcast and each play is
+    matched to the span of its user that contains it.
+    """
+    inside = (F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi"))
+    s = spans.select("user_id", F.col("started_at").alias("_lo"), F.col("ended_at").alias("_hi"))
+    matched = plays.where(F.col("ts").isNotNull()).join(F.broadcast(s), "user_id").where(inside)
+    return matched.groupBy("user_id", F.col("_lo").alias("started_at")).agg(ordered_titles().alias("tracks_played"))
 
 
 def top_sessions(
@@ -156,18 +226,15 @@ def top_sessions(
     boundary: str = SPLIT,
     precision: str = "s",
     order: str = "duration",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """The ``k`` longest sessions, with their tracks in play order.
 
     ``order="duration"`` ranks by duration descending, then user and start;
     ``order="plays"`` ranks by play count, then duration, user and start.
-    Sessions are first ranked on their bounds alone; track lists are then
-    built only for the ``k`` winners, found with a broadcast join whose size
-    is bounded by ``k``. No track list is built for the other sessions.
+    Sessions are ranked on their bounds alone; track lists are then built
+    only for the ``k`` winners, whose spans are broadcast (``k`` rows).
     """
-    labelled = label_sessions(plays, gap_seconds, boundary, precision, bucket_seconds)
-    bounds = summarize_sessions(labelled, with_tracks=False)
+    bounds = _bounds(session_buckets(plays, gap_seconds, boundary, precision))
     if order == "duration":
         ranking = [F.col("duration").desc(), F.col("user_id").asc(), F.col("started_at").asc()]
     elif order == "plays":
@@ -180,13 +247,10 @@ def top_sessions(
     else:
         raise ValueError("order must be 'duration' or 'plays'")
     winners = bounds.orderBy(*ranking).limit(k)
-    keys = F.broadcast(winners.select("user_id", "session_seq"))
-    tracks = (
-        labelled.join(keys, ["user_id", "session_seq"])
-        .groupBy("user_id", "session_seq")
-        .agg(ordered_titles().alias("tracks_played"))
-    )
-    return winners.join(F.broadcast(tracks), ["user_id", "session_seq"], "left").orderBy(*ranking)
+    tracks = tracks_between(plays.where(F.col("user_id").isNotNull()), winners)
+    return winners.join(F.broadcast(tracks), ["user_id", "started_at"], "left").select(
+        *winners.columns, F.coalesce("tracks_played", F.array().cast("array<string>")).alias("tracks_played")
+    ).orderBy(*ranking)
 
 
 def session_history(sessions_df: DataFrame) -> DataFrame:
