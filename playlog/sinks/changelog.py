@@ -9,7 +9,8 @@ succeeded. Readers keep, for every batch, the rows of one published attempt
 ever deleted or overwritten.
 
 The current state of a keyed table is the newest row per key across batches
-(``latest``); rows flagged ``_deleted`` remove their key.
+(``latest``); rows flagged ``_deleted`` remove their key, and ``_order``
+ranks rows of one key within a batch.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DELETED = "_deleted"
+# Optional rank of rows within one batch: for a key, the highest wins.
+ORDER = "_order"
 
 
 def append_batch(rows: DataFrame, log_path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -71,9 +74,10 @@ def last_batch(spark: SparkSession, log_path: str) -> int | None:
 
 
 def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key (largest ``batch_id``), dropping deleted keys."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
+    """The newest row per key (largest ``batch_id``, then ``_order``), dropping deleted keys."""
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", ORDER)]
+    rank = F.struct("batch_id", ORDER) if ORDER in log.columns else F.col("batch_id")
+    newest = F.max_by(F.struct(*[F.col(c) for c in values]), rank)
     table = log.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
     if DELETED in values:
         table = table.where(~F.col(DELETED)).drop(DELETED)

@@ -1,7 +1,7 @@
 """A session table kept current as plays arrive, late plays included.
 
 ``SessionStore`` keeps two change logs under one folder: the plays received
-so far (partitioned by UTC day of play) and the session table keyed by
+so far (partitioned by UTC month of play) and the session table keyed by
 ``(user_id, started_at)``. Applying a batch of new plays:
 
 1. finds the stored sessions a new play can touch: those whose span widened
@@ -10,8 +10,9 @@ so far (partitioned by UTC day of play) and the session table keyed by
    its widened span covers;
 2. re-sessionizes the plays of those sessions together with the new plays
    (late plays may extend a session or join two);
-3. appends the replaced sessions as deletions and the new sessions as rows
-   to the session log, then appends the new plays to the play log.
+3. appends the replaced sessions as deletions and the rebuilt sessions as
+   rows to the session log (a rebuilt row outranks a deletion of the same key
+   in the same batch), then appends the new plays to the play log.
 
 Sessions not touched keep their rows: they lie more than a gap away from
 every new play, so their boundaries cannot change. A batch is computed from
@@ -24,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import epoch_ticks, floor_div, ticks_per_second, utc_day
+from ..functions.time import epoch_ticks, floor_div, ticks_per_second, utc_month
 from ..operators import sessions as S
 from ..sinks import changelog
 
@@ -99,10 +100,9 @@ class SessionStore:
         rebuilt = S.sessions(
             region, self.gap_seconds, self.boundary, self.precision, with_tracks=True
         ).select(*SESSION_COLUMNS)
-        rows = rebuilt.withColumn(changelog.DELETED, F.lit(False))
+        rows = rebuilt.withColumn(changelog.DELETED, F.lit(False)).withColumn(changelog.ORDER, F.lit(1))
         if replaced is not None:
-            gone = replaced.join(rebuilt.select(*SESSION_KEY), list(SESSION_KEY), "left_anti")
-            tombstones = gone.select(
+            tombstones = replaced.select(
                 "user_id",
                 "started_at",
                 F.lit(None).cast("timestamp").alias("ended_at"),
@@ -110,10 +110,12 @@ class SessionStore:
                 F.lit(None).cast("long").alias("play_count"),
                 F.lit(None).cast("array<string>").alias("tracks_played"),
                 F.lit(True).alias(changelog.DELETED),
+                F.lit(0).alias(changelog.ORDER),
             )
             rows = rows.unionByName(tombstones)
         changelog.append_batch(rows, self.sessions_log, batch_id)
-        changelog.append_batch(new.withColumn("day", utc_day("ts")), self.plays_log, batch_id, partition_by=("day",))
+        stored = new.withColumn("month", utc_month("ts")).repartition("month")
+        changelog.append_batch(stored, self.plays_log, batch_id, partition_by=("month",))
 
     def _widened_days(self, sessions_df: DataFrame) -> DataFrame:
         """Each session once per UTC day its span, widened by the gap, touches."""
@@ -149,17 +151,19 @@ class SessionStore:
     def _plays_of(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
         """Stored plays falling inside the touched sessions' spans.
 
-        The join is on the play log's ``day`` partition column, so Spark can
-        prune the days no touched session covers.
+        The join is on the play log's ``month`` partition column, so Spark can
+        prune the months no touched session covers.
         """
         spans = touched.select(
             "user_id",
             F.col("started_at").alias("_lo"),
             F.col("ended_at").alias("_hi"),
-            F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))).alias("day"),
+            F.explode(
+                F.sequence(utc_month("started_at"), utc_month("ended_at"), F.expr("INTERVAL 1 MONTH"))
+            ).alias("month"),
         )
         inside = (F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi"))
-        return stored.join(spans, ["user_id", "day"]).where(inside).select("user_id", "ts", "artist_name", "track_name")
+        return stored.join(spans, ["user_id", "month"]).where(inside).select("user_id", "ts", "artist_name", "track_name")
 
 
 def apply_stream_batch(store: SessionStore):
