@@ -21,7 +21,8 @@ SEED = 7
 
 
 @F.udf(VectorUDT())
-def _sparse(size: int, entries) -> SparseVector:
+def _sparse(size, entries):
+    """A sparse vector from sorted ``(i, v)`` entries; one call per listener."""
     return SparseVector(size, [e["i"] for e in entries], [e["v"] for e in entries])
 
 
