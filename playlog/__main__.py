@@ -3,8 +3,8 @@
 ``--input`` is a Parquet table of raw play lines (``feed_file, line_no,
 line``) or, with ``--tsv``, a folder of tab-separated play files. Reports are
 written under ``ROOT/text`` and ``ROOT/df``; the job fails rather than
-overwrite an existing report folder. The Spark session comes from the
-environment (``spark-submit`` settings).
+overwrite an existing report folder. The Spark session takes its settings
+from the environment (``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``).
 """
 
 from __future__ import annotations
