@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_month
 from ..sinks import changelog
 from ..sources.tables import PLAY_COLUMNS
 from .sessions import SessionStore
@@ -67,7 +68,9 @@ class PlayTable:
 
     Each row keeps the earliest ``submitted_at`` and the number of ``copies``
     merged so far. A merge combines a slice's counts with the stored rows of
-    the same keys and appends the changed rows to the table's change log.
+    the same keys and appends the changed rows to the table's change log,
+    partitioned by UTC month of play, so a merge reads only the months its
+    slice touches.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -87,12 +90,22 @@ class PlayTable:
         done = self.applied_upto()
         if done is not None and batch_id <= done:
             return
-        fresh = plays.groupBy(*PLAY_COLUMNS).agg(
-            F.min("submitted_at").alias("submitted_at"), F.count(F.lit(1)).alias("copies")
+        fresh = (
+            plays.groupBy(*PLAY_COLUMNS)
+            .agg(F.min("submitted_at").alias("submitted_at"), F.count(F.lit(1)).alias("copies"))
+            .withColumn("month", utc_month("ts"))
         )
+        months = [r.month for r in fresh.select("month").distinct().collect()]
         log = changelog.committed(self.spark, self.log)
         if log is not None:
-            stored = changelog.latest(log.where(F.col("batch_id") < batch_id), PLAY_COLUMNS)
+            # A play's key holds its time, so its stored row lies in the same
+            # month partition: only the months in this batch are read.
+            known = [m for m in months if m is not None]
+            in_batch = F.col("month").isin(known)
+            if None in months:
+                in_batch = in_batch | F.col("month").isNull()
+            recent = log.where((F.col("batch_id") < batch_id) & in_batch).drop("month")
+            stored = changelog.latest(recent, PLAY_COLUMNS)
             s = stored.select(
                 *[F.col(c).alias(f"_s_{c}") for c in PLAY_COLUMNS],
                 F.col("submitted_at").alias("_s_sub"),
@@ -104,8 +117,9 @@ class PlayTable:
                 *PLAY_COLUMNS,
                 F.least("submitted_at", "_s_sub").alias("submitted_at"),
                 (F.col("copies") + F.coalesce(F.col("_s_copies"), F.lit(0))).alias("copies"),
+                "month",
             )
-        changelog.append_batch(fresh, self.log, batch_id)
+        changelog.append_batch(fresh.repartition("month"), self.log, batch_id, partition_by=("month",))
 
 
 def merge_listens_daily(plays: DataFrame, table: PlayTable) -> list[int]:

@@ -15,13 +15,18 @@ so far (partitioned by UTC month of play) and the session table keyed by
    in the same batch), then appends the new plays to the play log.
 
 Sessions not touched keep their rows: they lie more than a gap away from
-every new play, so their boundaries cannot change. A batch is computed from
+every new play, so their boundaries cannot change. The session log is
+partitioned by the UTC month a session ends; a session only ever grows, so
+the months of its versions never decrease, and a batch reads only the months
+from its earliest play (less the gap) onwards, never the older history. A batch is computed from
 the logs' state before it (``batch_id`` below its own), so replaying a batch
 gives the same rows, and readers keep one attempt per batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +35,8 @@ from ..operators import sessions as S
 from ..sinks import changelog
 
 SESSION_KEY = ("user_id", "started_at")
+# Partition column of the session log: the UTC month in which a session ends.
+END_MONTH = "end_month"
 SESSION_COLUMNS = ("user_id", "started_at", "ended_at", "duration", "play_count", "tracks_played")
 DAY_SECONDS = 86_400
 
@@ -86,22 +93,36 @@ class SessionStore:
         new = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
             "user_id", "ts", "artist_name", "track_name"
         )
+        earliest = new.agg(F.min("ts")).first()[0]
+        if earliest is None:
+            return
         stored_sessions = self._before(self.sessions_log, batch_id)
         stored_plays = self._before(self.plays_log, batch_id)
         if stored_sessions is None or stored_plays is None:
             region = new
             replaced = None
         else:
-            current = changelog.latest(stored_sessions, SESSION_KEY)
+            # Only sessions ending within a gap of the earliest new play or
+            # later can be touched; older months of the log are not read.
+            reach = earliest - dt.timedelta(seconds=self.gap_seconds)
+            first_month = dt.date(reach.year, reach.month, 1)
+            recent = stored_sessions.where(F.col(END_MONTH) >= F.lit(first_month))
+            current = changelog.latest(recent, SESSION_KEY)
             touched = self._touched(current, new)
-            replaced = touched.select(*SESSION_KEY)
+            replaced = touched.select(*SESSION_KEY, "ended_at")
             old_plays = self._plays_of(stored_plays.drop("batch_id"), touched)
             region = old_plays.unionByName(new)
         rebuilt = S.sessions(
             region, self.gap_seconds, self.boundary, self.precision, with_tracks=True
         ).select(*SESSION_COLUMNS)
-        rows = rebuilt.withColumn(changelog.DELETED, F.lit(False)).withColumn(changelog.ORDER, F.lit(1))
+        rows = (
+            rebuilt.withColumn(changelog.DELETED, F.lit(False))
+            .withColumn(changelog.ORDER, F.lit(1))
+            .withColumn(END_MONTH, utc_month("ended_at"))
+        )
         if replaced is not None:
+            # A deletion lies in the month the replaced session ended, with
+            # that session's other versions.
             tombstones = replaced.select(
                 "user_id",
                 "started_at",
@@ -111,9 +132,10 @@ class SessionStore:
                 F.lit(None).cast("array<string>").alias("tracks_played"),
                 F.lit(True).alias(changelog.DELETED),
                 F.lit(0).alias(changelog.ORDER),
+                utc_month("ended_at").alias(END_MONTH),
             )
             rows = rows.unionByName(tombstones)
-        changelog.append_batch(rows, self.sessions_log, batch_id)
+        changelog.append_batch(rows.repartition(END_MONTH), self.sessions_log, batch_id, partition_by=(END_MONTH,))
         stored = new.withColumn("month", utc_month("ts")).repartition("month")
         changelog.append_batch(stored, self.plays_log, batch_id, partition_by=("month",))
 
