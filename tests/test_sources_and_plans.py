@@ -118,3 +118,12 @@ def test_session_rule_helpers_refuse_unknown_names(spark):
     with pytest.raises(ValueError):
         S.top_sessions(plays, order="other")
     assert S.sessions(plays, with_tracks=False).select(F.col("duration")).first()[0] == 0
+
+
+def test_per_group_top_k_is_limited_before_the_shuffle(spark, medium_root):
+    from playlog.plans import popularity
+
+    for fn in (popularity.top_tracks_per_user, popularity.monthly_top_tracks):
+        df = fn(spark, medium_root)
+        df.collect()
+        assert _plan(df).count("WindowGroupLimit") >= 2
