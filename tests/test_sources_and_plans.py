@@ -127,3 +127,11 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, medium_root):
         df = fn(spark, medium_root)
         df.collect()
         assert _plan(df).count("WindowGroupLimit") >= 2
+
+
+def test_distinct_titles_shuffle_twice_then_sort(spark, medium_root):
+    df = reports.distinct_tracks_per_user(spark, medium_root)
+    df.collect()
+    plan = _plan(df)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange rangepartitioning") == 1
