@@ -219,6 +219,19 @@ def tracks_between(plays: DataFrame, spans: DataFrame) -> DataFrame:
     return matched.groupBy("user_id", F.col("_lo").alias("started_at")).agg(ordered_titles().alias("tracks_played"))
 
 
+def _within(rows) -> Column:
+    """A filter true for plays inside any of the given spans (``_s``/``_e`` in
+    epoch microseconds); it folds to literals, so Parquet scans can use it."""
+    cond = F.lit(False)
+    for r in rows:
+        cond = cond | (
+            (F.col("user_id") == F.lit(r.user_id))
+            & (F.col("ts") >= F.timestamp_micros(F.lit(r._s)))
+            & (F.col("ts") <= F.timestamp_micros(F.lit(r._e)))
+        )
+    return cond
+
+
 def top_sessions(
     plays: DataFrame,
     k: int = 10,
@@ -231,8 +244,10 @@ def top_sessions(
 
     ``order="duration"`` ranks by duration descending, then user and start;
     ``order="plays"`` ranks by play count, then duration, user and start.
-    Sessions are ranked on their bounds alone; track lists are then built
-    only for the ``k`` winners, whose spans are broadcast (``k`` rows).
+    Sessions are ranked on their bounds alone. The ``k`` winners (``k`` small
+    rows) are then read back once: their spans become a filter that the
+    Parquet scan uses to skip row groups outside them, and a broadcast table
+    that gathers their track lists. No track list is built for other sessions.
     """
     bounds = _bounds(session_buckets(plays, gap_seconds, boundary, precision))
     if order == "duration":
@@ -246,8 +261,25 @@ def top_sessions(
         ]
     else:
         raise ValueError("order must be 'duration' or 'plays'")
-    winners = bounds.orderBy(*ranking).limit(k)
-    tracks = tracks_between(plays.where(F.col("user_id").isNotNull()), winners)
+    # Times travel as epoch microseconds, so no local time zone is involved.
+    top = bounds.orderBy(*ranking).limit(k).select(
+        "user_id",
+        "session_seq",
+        F.unix_micros("started_at").alias("_s"),
+        F.unix_micros("ended_at").alias("_e"),
+        "duration",
+        "play_count",
+    )
+    rows = top.collect()
+    winners = plays.sparkSession.createDataFrame(rows, top.schema).select(
+        "user_id",
+        "session_seq",
+        F.timestamp_micros("_s").alias("started_at"),
+        F.timestamp_micros("_e").alias("ended_at"),
+        "duration",
+        "play_count",
+    )
+    tracks = tracks_between(plays.where(_within(rows)), winners)
     return winners.join(F.broadcast(tracks), ["user_id", "started_at"], "left").select(
         *winners.columns, F.coalesce("tracks_played", F.array().cast("array<string>")).alias("tracks_played")
     ).orderBy(*ranking)

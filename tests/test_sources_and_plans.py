@@ -103,12 +103,19 @@ def test_pruned_scan_for_sessions(spark, medium_root):
 
 
 def test_filters_reach_the_scan(spark, medium_root):
-    df = reports.top_sessions(spark, medium_root)
+    df = sessions.sessions_split(spark, medium_root)
     df.collect()
     scans = [line for line in _plan(df).splitlines() if "FileScan" in line]
     assert any("isnotnull(user_id" in line for line in scans)
 
 
+def test_top_session_tracks_read_only_the_winning_spans(spark, medium_root):
+    df = reports.top_sessions(spark, medium_root)
+    df.collect()
+    scans = [line for line in _plan(df).splitlines() if "FileScan" in line]
+    assert scans and all("PushedFilters: [Or(" in line and "GreaterThanOrEqual(ts" in line for line in scans)
+
+
 def test_session_rule_helpers_refuse_unknown_names(spark):
     import pytest
 
