@@ -1,0 +1,16 @@
+"""Named queries over a dataset root, each a function of ``(spark, root)``.
+
+* ``reports``: the three core reports and their text lines;
+* ``sessions``: session tables, labels, gaps and time conversions;
+* ``ingest``: raw-line parsing, strict validation and quarantine;
+* ``jobs``: the report job (text, Parquet or both) and sink round trips;
+* ``quality``: duplicates, clock anomalies, nulls, spellings, coverage;
+* ``popularity``: artists, songs, days, months, countries, audiences;
+* ``behaviour``: gaps, runs, skips, streaks, retention, per-user sessions;
+* ``approx``: sketches, quantiles, sampling, MinHash similarity;
+* ``graph``: PageRank over session transitions;
+* ``taste`` and ``recommend``: listener clusters and ALS recommendations.
+
+Where a query's result can be stated in SQL, a ``NAME_SQL`` constant beside
+it states it for DuckDB over the tables registered as views.
+"""
