@@ -26,15 +26,15 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_seconds
-from ..operators.counts import SONG, asc, desc, top_k_per_group
+from ..operators.counts import asc, desc, top_k_per_group
 from ..sources.tables import read_listens, read_profiles
 from .behaviour import transitions_from
+from .taste import sparse_vector
 
 TOP = 10
 BETA = 100.0
@@ -45,7 +45,6 @@ HOURS = 24
 MIN_AGE, MAX_AGE = 10, 90
 HOLD_OUT_BUCKETS = 5
 REG = 0.01
-SEED = 7
 
 
 def _same(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
@@ -145,12 +144,6 @@ def evaluate_next_song(plays: DataFrame, k: int = TOP, beta: float = BETA, quant
     return {"transitions": n, "model_hit_rate": (row.model or 0) / max(n, 1), "popular_hit_rate": (row.popular or 0) / max(n, 1)}
 
 
-@F.udf(VectorUDT())
-def _sparse(size, entries):
-    """A sparse vector from sorted ``(i, v)`` entries; one call per listener."""
-    return SparseVector(size, [e["i"] for e in entries], [e["v"] for e in entries])
-
-
 def listener_features(plays: DataFrame, artist_features: int = ARTIST_FEATURES) -> DataFrame:
     """``user_id, features``: play shares per hashed artist, then per UTC hour (last 24 slots).
 
@@ -173,7 +166,7 @@ def listener_features(plays: DataFrame, artist_features: int = ARTIST_FEATURES)
         "user_id", F.transform("e", lambda x: F.struct(x["i"].alias("i"), (x["v"] / F.col("total")).alias("v"))).alias("e")
     )
     gathered = shares.groupBy("user_id").agg(F.sort_array(F.flatten(F.collect_list("e"))).alias("e"))
-    return gathered.select("user_id", _sparse(F.lit(artist_features + HOURS), "e").alias("features"))
+    return gathered.select("user_id", sparse_vector(F.lit(artist_features + HOURS), "e").alias("features"))
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ SEED = 7
 
 
 @F.udf(VectorUDT())
-def _sparse(size, entries):
+def sparse_vector(size, entries):
     """A sparse vector from sorted ``(i, v)`` entries; one call per listener."""
     return SparseVector(size, [e["i"] for e in entries], [e["v"] for e in entries])
 
@@ -38,7 +38,7 @@ def artist_share_vectors(plays: DataFrame, features: int = FEATURES) -> DataFram
         F.sum("n").alias("total"),
     )
     shares = F.transform("e", lambda x: F.struct(x["i"].alias("i"), (x["v"] / F.col("total")).alias("v")))
-    return entries.select("user_id", _sparse(F.lit(features), shares).alias("features"))
+    return entries.select("user_id", sparse_vector(F.lit(features), shares).alias("features"))
 
 
 def taste_clusters(plays: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> tuple[DataFrame, object]:
