@@ -93,3 +93,15 @@ def test_every_listener_gets_a_prediction(spark):
     assert all(r.predicted_gender in ("m", "f") and 0.0 <= r.p_female <= 1.0 for r in g)
     a = predict.listener_age_model(spark, root).collect()
     assert {r.user_id for r in a} == users and all(r.predicted_age == r.predicted_age for r in a)
+
+
+def test_next_song_plan_joins_on_keys_and_limits_before_the_shuffle(spark):
+    df = predict.next_song_prediction(spark, os.path.join(data_dir(), "sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "EvalPython" not in plan
+    assert plan.count("WindowGroupLimit") >= 2
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("ts#" in s or "artist_name#" in s for s in scans)
+    assert not any("submitted_at" in s for s in scans)
