@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.components import components
-from playlog.llm.tables import saved
+from playlog.llm.tables import in_blocks, saved
+from playlog.llm.vectors import groups, unpacked
 
 #: Words in a shingle, and the weighted Jaccard similarity from which texts are near duplicates.
 WORDS, SIMILAR = 5, 0.8
 #: Bands and coordinates in a band: at similarity 0.8, one pair in 20,000 agrees on no band.
 BANDS, ROWS = 25, 5
+#: Share of coordinates on which texts agree that are compared exactly: four deviations below ``SIMILAR``.
+LIKELY = 0.65
+#: Texts of a bucket that are compared at once.
+BLOCK = 1024
 #: Darts expected on a text: enough to reach every coordinate most of the time.
 DARTS = BANDS * ROWS * (np.log(BANDS * ROWS) + 2)
 #: Words remembered by a Python worker. Beyond that it forgets them all and starts anew.
@@ -94,40 +99,69 @@ def signature(units: np.ndarray) -> np.ndarray:
         until *= 2
 
 
-def bands(text: str) -> np.ndarray | None:
-    """A key for each band of a text's signature; none for a text without words."""
-    units = shingles(text)
-    if not len(units):
-        return None
-    rows = signature(units).reshape(BANDS, ROWS) * ODD[16 : 16 + ROWS]
+def bands(darts: np.ndarray) -> np.ndarray:
+    """A key for each band of a signature."""
+    rows = darts.reshape(BANDS, ROWS) * ODD[16 : 16 + ROWS]
     return _mix(rows.sum(axis=1) + np.arange(BANDS, dtype=np.uint64) * ODD[11]).view(np.int64)
 
 
 def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = pa.array([bands(text or "") for text in batch.column(2).to_pylist()], pa.list_(pa.int64()))
+        units = [shingles(text or "") for text in batch.column(2).to_pylist()]
+        keys = pa.array([bands(signature(u)) if len(u) else None for u in units], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), keys], ["doc_id", "text_id", "bands"])
 
 
 def _shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units = [np.unique((shingles(text) >> np.uint64(16)).astype(np.uint32)).tobytes() for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.binary())], ["text_id", "units"])
+        units = [shingles(text) for text in batch.column(1).to_pylist()]
+        darts = pa.array([(signature(u) >> np.uint64(8)).astype(np.uint32).tobytes() for u in units], pa.binary())
+        short = pa.array([np.unique((u >> np.uint64(16)).astype(np.uint32)).tobytes() for u in units], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), darts, short], ["text_id", "darts", "units"])
 
 
-def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = ([np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(i)] for i in (2, 3))
-        both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)]
-        near = [n >= SIMILAR * (len(x) + len(y) - n) for n, x, y in zip(both, a, b, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
-
+def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the near duplicates within each pair of blocks of a bucket.
 
-def _links(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """The pairs (a, b) of text ids whose texts are near duplicates."""
-    sized = pairs.join(units.select(F.col("text_id").alias("a"), F.col("units").alias("of_a")), "a")
-    sized = sized.join(units.select(F.col("text_id").alias("b"), F.col("units").alias("of_b")), "b")
-    return sized.select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long")
+    All pairs are judged by their signatures, but for those that share an earlier band's
+    bucket. Of the likely ones, those not yet connected are compared exactly.
+    """
+    found: list[tuple[int, int]] = []
+    for group in groups(batches, 3):
+        if group.num_rows < 2:
+            continue
+        ids, block = (group.column(c).to_pylist() for c in ("text_id", "block"))
+        bucket, low, high = (group.column(c)[0].as_py() for c in ("bucket", "low", "high"))
+        darts = unpacked(group.column("darts"), np.uint32)
+        keys = np.array(group.column("bands").to_pylist(), np.int64)
+        here = int(np.flatnonzero(keys[0] == bucket)[0])
+        agree = np.zeros((len(ids), len(ids)), np.uint8)
+        for column in darts.T:
+            agree += column[:, None] == column
+        likely = np.triu(agree >= LIKELY * BANDS * ROWS, 1)
+        if low != high:
+            likely &= np.not_equal.outer(block, block)
+        a, b = np.nonzero(likely)
+        new = ~(keys[a, :here] == keys[b, :here]).any(axis=1)
+        a, b = a[new], b[new]
+        best = np.argsort(-agree[a, b].astype(np.int16), kind="stable")
+        units, root = [np.frombuffer(u.as_buffer(), np.uint32) for u in group.column("units")], list(range(len(ids)))
+        for x, y in zip(a[best].tolist(), b[best].tolist(), strict=True):
+            i, j = x, y
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            while root[j] != j:
+                root[j] = j = root[root[j]]
+            if i != j:
+                both = len(np.intersect1d(units[x], units[y], assume_unique=True))
+                if both >= SIMILAR * (len(units[x]) + len(units[y]) - both):
+                    root[j] = i
+                    found.append((ids[x], ids[y]))
+        if len(found) > 10_000:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+            found = []
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
 
 def near_duplicates(df: DataFrame) -> DataFrame:
@@ -137,33 +171,22 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     is the smallest ``doc_id`` of the class and ``class_text`` that document's ``text_id``, a
     hash of the text. A document without words is a class of its own.
 
-    Equal texts are compared once. Within a band's bucket, all texts are first compared
-    with the one of the smallest ``doc_id``; then those that this leaves in other classes
-    are compared with the rest of the bucket, so no link within a bucket is missed.
+    Equal texts are compared once. Within a bucket all pairs count, so no link there is
+    missed, but only links that connect its texts leave the task.
     """
     texts = df.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     sketched = saved(texts.mapInArrow(_sketched, "doc_id long, text_id long, bands array<long>"), "sketches")
     distinct = sketched.where("bands is not null").groupBy("text_id").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    members = distinct.select("text_id", "first", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min(F.struct(F.col("first").isNull(), "first", "text_id"))["text_id"].alias("leader"), F.count("*").alias("_n"))
-    shared = saved(members.join(leaders.where("_n > 1"), "bucket").select("bucket", "text_id", "leader"), "buckets")
-
-    wanted = shared.select("text_id").distinct()
-    compared = texts.select("text_id", "text").join(wanted, "text_id", "left_semi").mapInArrow(_shingled, "text_id long, units binary")
-    units = saved(compared.groupBy("text_id").agg(F.first("units").alias("units")), "shingles")
-    pairs = shared.where("text_id != leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = saved(_links(pairs, units), "near-links")
-    classes = components(links)
-
-    of = classes.select(F.col("id").alias("text_id"), "component")
-    placed = shared.join(of, "text_id", "left").withColumn("own", F.coalesce("component", "text_id")).drop("component")
-    placed = placed.join(of.withColumnRenamed("text_id", "leader"), "leader", "left").withColumn("led", F.coalesce("component", "leader"))
-    placed = saved(placed.select("bucket", "text_id", "own", "led"), "buckets-placed")
-    apart = placed.where("own != led").select("bucket", F.col("text_id").alias("a"), F.col("own").alias("own_a"))
-    others = placed.where("own != led or text_id != led").select("bucket", F.col("text_id").alias("b"), F.col("own").alias("own_b"))
-    rest = apart.join(others, "bucket").where("own_a != own_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = saved(_links(rest, units), "near-links")
-    classes = components(links.union(more))
+    members = distinct.select("text_id", "first", "bands", F.explode("bands").alias("bucket"))
+    sizes = saved(members.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+    shared = saved(members.join(sizes, "bucket").drop("count"), "buckets")
+
+    wanted = shared.select("text_id", "first").distinct()
+    same = (texts["text_id"] == wanted["text_id"]) & texts["doc_id"].eqNullSafe(wanted["first"])
+    compared = texts.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, darts binary, units binary")
+    units = saved(compared.groupBy("text_id").agg(F.first("darts").alias("darts"), F.first("units").alias("units")), "shingles")
+    together = in_blocks(shared.drop("first").join(units, "text_id"), ["bucket"], sizes, "text_id", BLOCK)
+    classes = components(together.mapInArrow(_links, "a long, b long"))
 
     named = sketched.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
     worded = named.where("bands is not null")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.components import components
-from playlog.llm.tables import saved
+from playlog.llm.tables import in_blocks, saved
 from playlog.llm.vectors import as_array, groups, packed, unpacked
 
 #: Cosine from which two vectors are linked.
@@ -95,12 +95,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), t, np.int32)), pa.array(codes[:, t]), *batch.columns], ["t", "piece", "id", "v", "n", "codes"])
 
     listed = coded.mapInArrow(pieces, "t int, piece int, id long, v binary, n long, codes binary")
-    large = listed.groupBy("t", "piece").count().where(F.col("count") > BLOCK).select("t", "piece", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    blocked = listed.join(large, ["t", "piece"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    paired = blocked.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    together = paired.select("t", "piece", low, high, "block", "id", "v", "n", "codes").repartition("t", "piece", "low", "high")
+    together = in_blocks(listed, ["t", "piece"], listed.groupBy("t", "piece").count(), "id", BLOCK)
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, leads = [], [], []
@@ -132,7 +127,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
                 ids, counts, leads = [], [], []
         yield _found(ids, counts, leads)
 
-    found = saved(together.sortWithinPartitions("t", "piece", "low", "high").mapInArrow(link, "id long, links long, lead long"), "vector-links")
+    found = saved(together.mapInArrow(link, "id long, links long, lead long"), "vector-links")
     classes = components(found.select(F.col("id").alias("a"), F.col("lead").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = distinct.join(links, "id", "left").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))

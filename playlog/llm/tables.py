@@ -35,3 +35,20 @@ def with_running_totals(df: DataFrame, group: str, part: str, order: list[str],
         .withColumns({name: F.col(name) + F.col(f"_{name}") for name in totals})
         .drop(*(f"_{name}" for name in totals))
     )
+
+
+def in_blocks(df: DataFrame, keys: list[str], sizes: DataFrame, name: str, most: int) -> DataFrame:
+    """Bring the rows of a group together for comparing all pairs, at most ``most`` or so at once.
+
+    A group with more rows is dealt into blocks by a hash of column ``name``, and each pair of
+    blocks meets in a task of its own: rows get their ``block`` and the pair's ``low`` and
+    ``high``, and are sorted by ``keys``, ``low`` and ``high``. ``sizes`` has the ``count`` of each group.
+    """
+    large = sizes.where(F.col("count") > most).select(*keys, F.ceil(F.col("count") / most).cast("int").alias("blocks"))
+    dealt = df.join(large, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(name), F.col("blocks")).cast("int"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    pair = [*keys, "low", "high"]
+    rest = [c for c in df.columns if c not in keys]
+    return paired.select(*pair, "block", *rest).repartition(*pair).sortWithinPartitions(*pair)
