@@ -34,7 +34,9 @@ WORDS = regex.compile(
 #: Stretches between white space. No word crosses their ends, so each is split and encoded once.
 STRETCHES = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Stretches remembered by a Python worker. Beyond that it forgets them all and starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+#: Texts split at once: their words share the walk of one trie.
+TOGETHER = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -197,11 +199,11 @@ def _map_column(df: DataFrame, path: str, given: str, made: str, kind: T.DataTyp
         for batch in batches:
             rows = batch.column(batch.schema.get_field_index(given))
             if encoding:
-                found = v.encode([x or "" for x in rows.to_pylist()])
+                found = [ids for at in range(0, len(rows), TOGETHER) for ids in v.encode([x or "" for x in rows.slice(at, TOGETHER).to_pylist()])]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
             else:
-                column = pa.array([v.decode(x or []) for x in rows.to_pylist()], pa.string())
+                column = pa.array([v.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in rows], pa.string())
             kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != made]
             yield pa.RecordBatch.from_arrays([*(c for _, c in kept), column], [*(n for n, _ in kept), made])
 

@@ -31,7 +31,7 @@ BLOCK = 1024
 #: Darts expected on a text: enough to reach every coordinate most of the time.
 DARTS = BANDS * ROWS * (np.log(BANDS * ROWS) + 2)
 #: Words remembered by a Python worker. Beyond that it forgets them all and starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 ODD = np.random.default_rng(0).integers(1, 2**62, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -107,17 +107,22 @@ def bands(darts: np.ndarray) -> np.ndarray:
 
 def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units = [shingles(text or "") for text in batch.column(2).to_pylist()]
+        units = (shingles(text.as_py() or "") for text in batch.column(2))
         keys = pa.array([bands(signature(u)) if len(u) else None for u in units], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), keys], ["doc_id", "text_id", "bands"])
 
 
 def _shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units = [shingles(text) for text in batch.column(1).to_pylist()]
-        darts = pa.array([(signature(u) >> np.uint64(8)).astype(np.uint32).tobytes() for u in units], pa.binary())
-        short = pa.array([np.unique((u >> np.uint64(16)).astype(np.uint32)).tobytes() for u in units], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), darts, short], ["text_id", "darts", "units"])
+        keys, darts, short = [], [], []
+        for text in batch.column(1):
+            units = shingles(text.as_py())
+            earliest = signature(units)
+            keys.append(bands(earliest))
+            darts.append((earliest >> np.uint64(8)).astype(np.uint32).tobytes())
+            short.append(np.unique((units >> np.uint64(16)).astype(np.uint32)).tobytes())
+        columns = [batch.column(0), pa.array(keys, pa.list_(pa.int64())), pa.array(darts, pa.binary()), pa.array(short, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["text_id", "bands", "darts", "units"])
 
 
 def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +182,14 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     texts = df.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     sketched = saved(texts.mapInArrow(_sketched, "doc_id long, text_id long, bands array<long>"), "sketches")
     distinct = sketched.where("bands is not null").groupBy("text_id").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    members = distinct.select("text_id", "first", "bands", F.explode("bands").alias("bucket"))
+    members = distinct.select("text_id", "first", F.explode("bands").alias("bucket"))
     sizes = saved(members.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
     shared = saved(members.join(sizes, "bucket").drop("count"), "buckets")
 
     wanted = shared.select("text_id", "first").distinct()
     same = (texts["text_id"] == wanted["text_id"]) & texts["doc_id"].eqNullSafe(wanted["first"])
-    compared = texts.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, darts binary, units binary")
-    units = saved(compared.groupBy("text_id").agg(F.first("darts").alias("darts"), F.first("units").alias("units")), "shingles")
+    compared = texts.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, bands array<long>, darts binary, units binary")
+    units = saved(compared.groupBy("text_id").agg(*(F.first(c).alias(c) for c in ("bands", "darts", "units"))), "shingles")
     together = in_blocks(shared.drop("first").join(units, "text_id"), ["bucket"], sizes, "text_id", BLOCK)
     classes = components(together.mapInArrow(_links, "a long, b long"))
 

@@ -23,7 +23,7 @@ SLOTS = 1 << 18
 #: Most labelled documents that the model learns from.
 SAMPLE = 8000
 #: Words remembered by a Python worker. Beyond that it forgets them all and starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 LETTERS = [(re.compile(r"[A-ZÀ-ÖØ-Þ]+"), "A"), (re.compile(r"[^\W\d_A]+"), "a"), (re.compile(r"\d+"), "9"), (re.compile(r"([^\w\s])\1+"), r"\1\1")]
 
 
