@@ -31,7 +31,7 @@ def pagerank(
     to edge weight; nodes without out-edges spread theirs evenly over all
     nodes; ``1 - damping`` is spread evenly. Rounds stop when the summed
     absolute change of a round falls below ``tolerance``. Returns ``node, rank`` with
-    ranks summing to 1.
+    ranks summing to 1. Ranks that don't settle within ``max_rounds`` are an error.
     """
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -75,4 +75,4 @@ def pagerank(
             if change < tolerance:
                 return new.select("node", "rank")
         ranks = new
-    return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")

@@ -246,8 +246,8 @@ def top_sessions(
     ``order="plays"`` ranks by play count, then duration, user and start.
     Sessions are ranked on their bounds alone. The ``k`` winners (``k`` small
     rows) are then read back once: their spans become a filter that the
-    Parquet scan uses to skip row groups outside them, and a broadcast table
-    that gathers their track lists. No track list is built for other sessions.
+    Parquet scan uses to skip row groups outside them, and are joined
+    with their track lists. No track list is built for other sessions.
     """
     bounds = _bounds(session_buckets(plays, gap_seconds, boundary, precision))
     if order == "duration":
@@ -280,7 +280,7 @@ def top_sessions(
         "play_count",
     )
     tracks = tracks_between(plays.where(_within(rows)), winners)
-    return winners.join(F.broadcast(tracks), ["user_id", "started_at"], "left").select(
+    return winners.join(tracks, ["user_id", "started_at"], "left").select(
         *winners.columns, F.coalesce("tracks_played", F.array().cast("array<string>")).alias("tracks_played")
     ).orderBy(*ranking)
 

@@ -17,6 +17,8 @@ from ..sources.tables import LISTEN_COLUMNS, read_listens
 
 # Relative standard deviation asked of HyperLogLog++ sketches.
 SKETCH_RSD = 0.01
+# Log2 of the registers of a sketch: a standard error of about 1%.
+SKETCH_LG_K = 13
 # Accuracy of percentile_approx: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -31,9 +33,9 @@ def approx_distinct_tracks_per_user(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_listeners_per_song(spark: SparkSession, root: str) -> DataFrame:
-    """Per song, a HyperLogLog++ estimate of distinct listeners."""
+    """Per song, a HyperLogLog estimate of distinct listeners; a song with few listeners has a small sketch."""
     plays = read_listens(spark, root).where(F.col("user_id").isNotNull() & F.col("track_name").isNotNull())
-    return plays.groupBy(*SONG).agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("listeners_estimate"))
+    return plays.groupBy(*SONG).agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_LG_K))).alias("listeners_estimate"))
 
 
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
@@ -80,15 +82,16 @@ SAMPLE_SEED = 17
 
 
 def _uniform(seed: int) -> Column:
-    """A pseudo-random number in [0, 1) from a row's contents and a seed."""
-    h = F.xxhash64(*[F.col(c) for c in LISTEN_COLUMNS], F.lit(seed))
+    """A pseudo-random number in [0, 1) from a row's place in its file and a seed."""
+    h = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
     return F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
 
 
 def sample_plays(plays: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """A per-user sample: each row kept with ``fraction``, plus each user's earliest-submitted row.
 
-    The keep decision hashes the row, so it can be recomputed anywhere. The
+    ``plays`` is read from Parquet files. The keep decision hashes a row's file and
+    place, so equal rows are drawn independently and a retry draws the same ones. The
     earliest row per user comes from a per-user minimum (combined map-side),
     and is added only when sampling did not already keep it; no join is needed.
     """

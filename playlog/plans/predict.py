@@ -37,7 +37,7 @@ from .behaviour import transitions_from
 from .taste import sparse_vector
 
 TOP = 10
-BETA = 100.0
+BETA = 10_000.0
 HELD_OUT_QUANTILE = 0.9
 ARTIST_FEATURES = 1 << 14
 HOURS = 24

@@ -2,11 +2,11 @@
 
 Streaming ``foreachBatch`` sinks and day-by-day batch merges may run a batch
 more than once (after a failure, or when a job is restarted). Each run of a
-batch appends its rows to a fresh folder ``batch_id=<n>/attempt=<id>``;
-Spark's output committer only publishes a folder's files once the write
-succeeded. Readers keep, for every batch, the rows of one published attempt
-(the smallest attempt id), so a replayed batch is counted once and nothing is
-ever deleted or overwritten.
+batch appends its rows to a fresh folder ``batch_id=<n>/attempt=<id>``; when
+all is written, one row in the commit table beside the log names the attempt.
+Readers use committed attempts only, one for each batch, so a half-written
+attempt is never seen, a replayed batch is counted once, and nothing is ever
+deleted or overwritten. One commit may cover several logs.
 
 The current state of a keyed table is the newest row per key across batches
 (``latest``); rows flagged ``_deleted`` remove their key, and ``_order``
@@ -16,7 +16,7 @@ ranks rows of one key within a batch.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,50 +27,70 @@ DELETED = "_deleted"
 ORDER = "_order"
 
 
-def append_batch(rows: DataFrame, log_path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Append one batch's rows as a new attempt of ``batch_id``.
+COMMIT = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+def _commits_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}-commits"
+
+
+def write_attempt(
+    rows: DataFrame, log_path: str, batch_id: int, partition_by: Sequence[str] = (), attempt: str | None = None
+) -> str:
+    """Write one batch's rows as an attempt, which counts once ``commit`` names it; returns its id.
 
     ``partition_by`` adds partition folders inside the attempt, so readers
     can prune on those columns.
     """
-    folder = f"{log_path.rstrip('/')}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    attempt = attempt or f"a{uuid.uuid4().hex}"
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    writer.parquet(f"{log_path.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}")
+    return attempt
+
+
+def commit(spark: SparkSession, log_path: str, batch_id: int, attempt: str, covers: Sequence[int] = ()) -> None:
+    """Record a written attempt, and the earlier batches ``covers`` whose rows it holds too."""
+    rows = [(int(batch_id), attempt)] + [(int(b), None) for b in covers if b != batch_id]
+    spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").parquet(_commits_path(log_path))
+
+
+def append_batch(
+    rows: DataFrame, log_path: str, batch_id: int, partition_by: Sequence[str] = (), covers: Sequence[int] = ()
+) -> None:
+    """Write one batch's rows and commit them."""
+    attempt = write_attempt(rows, log_path, batch_id, partition_by)
+    commit(rows.sparkSession, log_path, batch_id, attempt, covers)
 
 
-def committed(spark: SparkSession, log_path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """All rows of the log, one published attempt per batch; None when empty."""
+def _read(reader: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``reader`` opens; None where nothing is written yet."""
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(
-                T.StructType(
-                    list(schema.fields)
-                    + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-                )
-            )
-        log = reader.parquet(log_path)
+        return reader()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
             return None
         raise
-    if "batch_id" not in log.columns:
-        return None
-    first = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(first, ["batch_id", "attempt"]).drop("attempt")
 
 
-def last_batch(spark: SparkSession, log_path: str) -> int | None:
-    """The largest batch id published in the log, or None when empty.
+def committed(spark: SparkSession, log_path: str, commits_of: str | None = None) -> DataFrame | None:
+    """All rows of the log, one committed attempt per batch; None when empty.
 
-    Reads only partition values, not data files.
+    ``commits_of`` names the log whose commits cover this one, if not its own.
     """
-    log = committed(spark, log_path)
-    if log is None:
+    commits = _read(lambda: spark.read.schema(COMMIT).parquet(_commits_path(commits_of or log_path)))
+    log = None if commits is None else _read(lambda: spark.read.parquet(log_path))
+    if log is None or "batch_id" not in log.columns:
         return None
-    return log.agg(F.max("batch_id")).first()[0]
+    first = commits.where("attempt is not null").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return log.join(first, ["batch_id", "attempt"]).drop("attempt")
+
+
+def last_batch(spark: SparkSession, log_path: str) -> int | None:
+    """The largest committed batch id, or None when there is none. Reads the commit table only."""
+    commits = _read(lambda: spark.read.schema(COMMIT).parquet(_commits_path(log_path)))
+    return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
 
 
 def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:

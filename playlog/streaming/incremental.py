@@ -1,16 +1,16 @@
 """Day-by-day merges of newly submitted plays into stored tables.
 
 Submissions are sliced by UTC date of ``submitted_at`` and merged in date
-order. A batch's id is its (last) day number and the stored logs record the
-batches applied, so a merge skips days already applied and a restart begins
-at the first day not applied. Each day's slice is a filtered scan of the log (the log is
+order. A batch's id is its day number and the stored logs record every day
+applied, so a merge skips those days and a restart begins at the first day
+without a record. Each day's slice is a filtered scan of the log (the log is
 stored in submission order, so Parquet statistics skip most row groups).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def day_slice(plays: DataFrame, first: dt.date, last: dt.date | None = None) ->
 
 def merge_by_day(
     plays: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, int, list[int]], None],
     applied_upto: int | None,
     days: list[dt.date] | None = None,
     max_days_per_merge: int = 31,
@@ -48,8 +48,8 @@ def merge_by_day(
     Days are applied strictly in order, so the largest applied day id marks
     everything before it as applied: re-running skips those days and a
     restart begins at the first day after it. A backlog of consecutive days
-    is merged ``max_days_per_merge`` at a time under the last day's id, which
-    gives the same table as merging them one by one.
+    is merged ``max_days_per_merge`` at a time, which gives the same table as
+    merging them one by one, and each of its days is recorded.
     """
     pending = [d for d in (days if days is not None else submission_days(plays))
                if applied_upto is None or (d - EPOCH_DAY).days > applied_upto]
@@ -57,9 +57,9 @@ def merge_by_day(
     for i in range(0, len(pending), max(1, max_days_per_merge)):
         chunk = pending[i : i + max_days_per_merge]
         batch = day_slice(plays, chunk[0], chunk[-1])
-        batch_id = (chunk[-1] - EPOCH_DAY).days
-        apply(batch, batch_id)
-        written.append(batch_id)
+        ids = [(day - EPOCH_DAY).days for day in chunk]
+        apply(batch, ids[-1], ids)
+        written += ids
     return written
 
 
@@ -86,7 +86,7 @@ class PlayTable:
             *PLAY_COLUMNS, "submitted_at", "copies"
         )
 
-    def apply(self, plays: DataFrame, batch_id: int) -> None:
+    def apply(self, plays: DataFrame, batch_id: int, covers: Sequence[int] = ()) -> None:
         done = self.applied_upto()
         if done is not None and batch_id <= done:
             return
@@ -119,7 +119,7 @@ class PlayTable:
                 (F.col("copies") + F.coalesce(F.col("_s_copies"), F.lit(0))).alias("copies"),
                 "month",
             )
-        changelog.append_batch(fresh.repartition("month"), self.log, batch_id, partition_by=("month",))
+        changelog.append_batch(fresh.repartition("month"), self.log, batch_id, ("month",), covers)
 
 
 def merge_listens_daily(plays: DataFrame, table: PlayTable) -> list[int]:

@@ -26,6 +26,7 @@ gives the same rows, and readers keep one attempt per batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +73,10 @@ class SessionStore:
         Batches are applied in increasing id order, so every id up to it is
         applied.
         """
-        return changelog.last_batch(self.spark, self.plays_log)
+        return changelog.last_batch(self.spark, self.sessions_log)
 
     def _before(self, log_path: str, batch_id: int) -> DataFrame | None:
-        log = changelog.committed(self.spark, log_path)
+        log = changelog.committed(self.spark, log_path, self.sessions_log)
         return None if log is None else log.where(F.col("batch_id") < batch_id)
 
     def table(self) -> DataFrame:
@@ -85,8 +86,13 @@ class SessionStore:
             raise ValueError("the session store is empty")
         return changelog.latest(log, SESSION_KEY).select(*SESSION_COLUMNS)
 
-    def apply(self, plays: DataFrame, batch_id: int) -> None:
-        """Merge a batch of plays; a batch already applied changes nothing."""
+    def apply(self, plays: DataFrame, batch_id: int, covers: Sequence[int] = ()) -> None:
+        """Merge a batch of plays; a batch already applied changes nothing.
+
+        Sessions and plays are written first and then committed together, so a
+        stop in between leaves the table as it was. ``covers`` are earlier
+        batches whose plays this one holds too.
+        """
         done = self.applied_upto()
         if done is not None and batch_id <= done:
             return
@@ -95,6 +101,7 @@ class SessionStore:
         )
         earliest = new.agg(F.min("ts")).first()[0]
         if earliest is None:
+            changelog.commit(self.spark, self.sessions_log, batch_id, "empty", covers)
             return
         stored_sessions = self._before(self.sessions_log, batch_id)
         stored_plays = self._before(self.plays_log, batch_id)
@@ -135,9 +142,10 @@ class SessionStore:
                 utc_month("ended_at").alias(END_MONTH),
             )
             rows = rows.unionByName(tombstones)
-        changelog.append_batch(rows.repartition(END_MONTH), self.sessions_log, batch_id, partition_by=(END_MONTH,))
+        attempt = changelog.write_attempt(rows.repartition(END_MONTH), self.sessions_log, batch_id, (END_MONTH,))
         stored = new.withColumn("month", utc_month("ts")).repartition("month")
-        changelog.append_batch(stored, self.plays_log, batch_id, partition_by=("month",))
+        changelog.write_attempt(stored, self.plays_log, batch_id, ("month",), attempt)
+        changelog.commit(self.spark, self.sessions_log, batch_id, attempt, covers)
 
     def _widened_days(self, sessions_df: DataFrame) -> DataFrame:
         """Each session once per UTC day its span, widened by the gap, touches."""

@@ -4,9 +4,9 @@ Plays are grouped into session windows (a gap of 20 minutes continues a
 session, as in the inclusive rule) per user. With a watermark on play time,
 Spark emits a session in append mode once the watermark passes its end, and
 drops plays that arrive after their session was closed; state is released
-as sessions close. Plays timed after their own receipt come from clocks that
-run ahead; they would push the watermark into the future, so they are left
-out of this stream.
+as sessions close. A clock that runs ahead would push the watermark into the
+future, so a play timed after its receipt counts at its receipt; the bounds of
+its session keep the time it states.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ DEFAULT_DELAY = "1 hour"
 
 def closed_sessions(plays: DataFrame, gap: str = "20 minutes", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Session rows ``user_id, started_at, ended_at, play_count, tracks_played``."""
-    timed = plays.where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") <= F.col("submitted_at"))
-    ).withWatermark("ts", delay)
-    return timed.groupBy("user_id", F.session_window("ts", gap).alias("w")).agg(
+    timed = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    timed = timed.withColumn("happened", F.least("ts", "submitted_at")).withWatermark("happened", delay)
+    return timed.groupBy("user_id", F.session_window("happened", gap).alias("w")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.count(F.lit(1)).alias("play_count"),

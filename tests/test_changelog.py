@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -63,3 +65,33 @@ def test_daily_merges_resume_where_they_stopped(spark):
         F.min("submitted_at").alias("submitted_at"), F.count(F.lit(1)).alias("copies")
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_half_written_attempts_are_not_seen(spark):
+    log = new_folder(spark, "log")
+    rows = spark.createDataFrame([("k", 1)], "key string, value long")
+    changelog.append_batch(rows, log, 0)
+    changelog.write_attempt(rows.limit(0), log, 0, attempt="a0")
+    changelog.write_attempt(rows, log, 1)
+    assert changelog.last_batch(spark, log) == 0
+    assert [r.value for r in changelog.committed(spark, log).collect()] == [1]
+
+
+def test_stop_between_the_two_session_logs(spark, monkeypatch):
+    times = [dt.datetime(2024, 1, 1, 10, m, tzinfo=dt.timezone.utc) for m in (10, 20, 0)]
+    plays = spark.createDataFrame([("u", t, "a", "x") for t in times], "user_id string, ts timestamp, artist_name string, track_name string")
+    store = SessionStore(spark, new_folder(spark, "sessions"))
+    write = changelog.write_attempt
+
+    def stop(rows, log_path, *args):
+        if log_path == store.plays_log:
+            raise KeyboardInterrupt
+        return write(rows, log_path, *args)
+
+    monkeypatch.setattr(changelog, "write_attempt", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.apply(plays.where("minute(ts) > 0"), 0)
+    monkeypatch.setattr(changelog, "write_attempt", write)
+    assert store.applied_upto() is None
+    store.apply(plays, 0)
+    assert [(r.started_at.minute, r.play_count) for r in store.table().collect()] == [(0, 3)]

@@ -142,3 +142,34 @@ def test_distinct_titles_shuffle_twice_then_sort(spark, medium_root):
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("Exchange rangepartitioning") == 1
+
+
+def test_reports_keep_their_row_order(spark, small_root):
+    from playlog.plans import quality, reports
+
+    users = [r.user_id for r in reports.distinct_tracks_per_user(spark, small_root).collect()]
+    assert users == sorted(users, key=lambda u: (u is not None, u))
+    log = [r.ts for r in quality.chronological_log(spark, small_root).collect()]
+    known = [t for t in log if t is not None]
+    assert known == sorted(known) and log[len(log) - len(known) :] == known
+    counts = [r.play_count for r in reports.top_tracks(spark, small_root).collect()]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_reports_from_play_files(spark):
+    import pytest
+
+    from playlog.plans.jobs import reports_from_files
+    from playlog.workspace import new_folder
+
+    # Plays made up for the test.
+    rows = [f"u{u}\t2024-01-01T10:{m:02}:00Z\t\tArtist\t\tSong {m % 3}" for u in (2, 1) for m in range(5 * u)]
+    folder, out = new_folder(spark, "files"), new_folder(spark, "reports")
+    spark.createDataFrame([(r,) for r in rows], "line string").repartition(3).write.text(folder)
+    found = {(r.report, r.position): r for r in reports_from_files(spark, folder, out).collect()}
+    assert [found["distinct_tracks", i].user_id for i in (1, 2)] == ["u1", "u2"]
+    assert [found["top_tracks", i].track_name for i in (1, 2, 3)] == ["Song 0", "Song 1", "Song 2"]
+    assert [len(found["top_sessions", i].tracks_played) for i in (1, 2)] == [10, 5]
+    assert len(found) == 7
+    with pytest.raises(Exception, match="exist"):
+        reports_from_files(spark, folder, out)
