@@ -115,8 +115,8 @@ class Vocabulary:
             known = self._beside[left, right] = self._meet(left, right) is None
         return known
 
-    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
-        """Each distinct word with its tokens, by a depth-first walk of the words' trie."""
+    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each distinct word with its token ids as packed integers, by a depth-first walk of the words' trie."""
         ids, pieces, longest, beside = self.ids, self.pieces, self.longest, self.beside
         path, last = b"", [-1]
         for word in sorted(set(words)):
@@ -124,29 +124,31 @@ class Vocabulary:
             while shared < most and path[shared] == word[shared]:
                 shared += 1
             del last[shared + 1 :]
-            grown = shared - len(pieces[last[shared]]) if shared else 0  # most often the last token grows by a byte
+            start = shared - len(pieces[last[shared]]) if shared else 0
             for end in range(shared + 1, len(word) + 1):
-                first = max(0, end - longest)
-                for start in chain((grown,), range(first, end)) if grown >= first else range(first, end):
-                    token = ids.get(word[start:end])
-                    if token is not None and (not start or beside(last[start], token)):
-                        last.append(token)
-                        grown = start
-                        break
-                else:
-                    raise ValueError("the vocabulary lacks a byte")
-            path, end, tokens = word, len(word), []
+                token = ids.get(word[start:end])  # most often the last token grows by a byte
+                if token is None or (start and not beside(last[start], token)):
+                    for start in range(end - 1, max(-1, end - longest - 1), -1):
+                        token = ids.get(word[start:end])
+                        if token is not None and (not start or beside(last[start], token)):
+                            break
+                    else:
+                        raise ValueError("the vocabulary lacks a byte")
+                last.append(token)
+            path, end, tokens = word, len(word), array("i")
             while end:
                 tokens.append(last[end])
                 end -= len(pieces[last[end]])
-            yield word, tokens[::-1]
+            yield word, tokens[::-1].tobytes()
 
     def _learn(self, stretches: set[str]) -> None:
-        split = {s: [s.encode()] if s.lstrip(" ").isalpha() else [w.encode() for w in WORDS.findall(s)] for s in stretches - self.added.keys()}
-        tokens = dict(self.encode_words(chain.from_iterable(split.values())))
         self.seen.update({token: array("i", [i]).tobytes() for token, i in self.added.items()})
-        for stretch, words in split.items():
-            self.seen[stretch] = array("i", chain.from_iterable([tokens[w] for w in words])).tobytes()
+        stretches = stretches - self.added.keys()
+        single = {s: s.encode() for s in stretches if s.lstrip(" ").isalpha()}
+        split = {s: [w.encode() for w in WORDS.findall(s)] for s in stretches - single.keys()}
+        tokens = dict(self.encode_words(chain(single.values(), *split.values())))
+        self.seen.update({s: tokens[word] for s, word in single.items()})
+        self.seen.update({s: b"".join([tokens[w] for w in words]) for s, words in split.items()})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. Added tokens that a text spells out get their own id."""
