@@ -34,7 +34,7 @@ WORDS = regex.compile(
 #: Stretches between white space. No word crosses their ends, so each is split and encoded once.
 STRETCHES = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Stretches remembered by a Python worker. Beyond that it forgets them all and starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Texts split at once: their words share the walk of one trie.
 TOGETHER = 500
 
@@ -46,6 +46,19 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    letters, added = _byte_letters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
+    found = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in added}
+    found |= {i: t.encode() for t, i in added.items()}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+def decode_ids(pieces: list[bytes], ids: Iterable[int]) -> str:
+    """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
 
@@ -55,9 +68,7 @@ class Vocabulary:
         as_bytes = lambda token: bytes(letters[c] for c in token)
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in added}
-        self.pieces = [b""] * (1 + max([*self.ids.values(), *added.values()]))
-        for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in added.items())]:
-            self.pieces[i] = token
+        self.pieces = token_bytes(spec)
         self.longest = max(map(len, self.ids))
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
@@ -168,8 +179,8 @@ class Vocabulary:
         return list(chain.from_iterable([part] if i % 2 else STRETCHES.findall(part) for i, part in enumerate(parts)))
 
     def decode(self, ids: Iterable[int]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+        """The text of the ids."""
+        return decode_ids(self.pieces, ids)
 
 
 @lru_cache(maxsize=2)
@@ -177,6 +188,11 @@ def _vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
+@lru_cache(maxsize=2)
+def _pieces(content: str) -> list[bytes]:
+    return token_bytes(json.loads(content))
+
+
 def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each row's whole text.
 
@@ -197,7 +213,7 @@ def _map_column(df: DataFrame, path: str, given: str, made: str, kind: T.DataTyp
     encoding = isinstance(kind, T.ArrayType)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = _vocabulary(vocabulary.value)
+        v, pieces = (_vocabulary(vocabulary.value), None) if encoding else (None, _pieces(vocabulary.value))
         for batch in batches:
             rows = batch.column(batch.schema.get_field_index(given))
             if encoding:
@@ -205,7 +221,7 @@ def _map_column(df: DataFrame, path: str, given: str, made: str, kind: T.DataTyp
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
             else:
-                column = pa.array([v.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in rows], pa.string())
+                column = pa.array([decode_ids(pieces, x.values.to_numpy().tolist() if x.is_valid else []) for x in rows], pa.string())
             kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != made]
             yield pa.RecordBatch.from_arrays([*(c for _, c in kept), column], [*(n for n, _ in kept), made])
 
