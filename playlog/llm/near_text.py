@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.components import components
-from playlog.llm.tables import in_blocks, saved
+from playlog.llm.tables import meeting, saved
 from playlog.llm.vectors import groups, unpacked
 
 #: Words in a shingle, and the weighted Jaccard similarity from which texts are near duplicates.
@@ -119,7 +119,7 @@ def _shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             units = shingles(text.as_py())
             earliest = signature(units)
             keys.append(bands(earliest))
-            darts.append((earliest >> np.uint64(8)).astype(np.uint32).tobytes())
+            darts.append((earliest >> np.uint64(8)).astype(np.uint8).tobytes())
             short.append(np.unique((units >> np.uint64(16)).astype(np.uint32)).tobytes())
         columns = [batch.column(0), pa.array(keys, pa.list_(pa.int64())), pa.array(darts, pa.binary()), pa.array(short, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["text_id", "bands", "darts", "units"])
@@ -137,7 +137,7 @@ def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         ids, block = (group.column(c).to_pylist() for c in ("text_id", "block"))
         bucket, low, high = (group.column(c)[0].as_py() for c in ("bucket", "low", "high"))
-        darts = unpacked(group.column("darts"), np.uint32)
+        darts = unpacked(group.column("darts"), np.uint8)
         keys = np.array(group.column("bands").to_pylist(), np.int64)
         here = int(np.flatnonzero(keys[0] == bucket)[0])
         agree = np.zeros((len(ids), len(ids)), np.uint8)
@@ -169,6 +169,18 @@ def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
 
+def _without_repeats(members: DataFrame) -> DataFrame:
+    """The buckets of ``members``, of those with the same texts only that of the earliest band.
+
+    Close copies share most of their buckets, and one is enough to compare them. Sets of
+    texts are told apart by their size and two 64-bit sums of their ids.
+    """
+    ids = {"low": F.bit_xor("text_id"), "high": F.bit_xor(F.xxhash64("text_id"))}
+    sets = members.groupBy("bucket", "band", "count").agg(*(value.alias(name) for name, value in ids.items()))
+    chosen = sets.groupBy("count", *ids).agg(F.min(F.struct("band", "bucket")).alias("of")).select("of.bucket")
+    return saved(members.join(chosen, "bucket", "left_semi"), "distinct-buckets")
+
+
 def near_duplicates(df: DataFrame) -> DataFrame:
     """The class of near duplicates of each document: ``doc_id``, ``text_id``, ``class_id``, ``class_text``.
 
@@ -182,15 +194,16 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     texts = df.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     sketched = saved(texts.mapInArrow(_sketched, "doc_id long, text_id long, bands array<long>"), "sketches")
     distinct = sketched.where("bands is not null").groupBy("text_id").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    members = distinct.select("text_id", "first", F.explode("bands").alias("bucket"))
-    sizes = saved(members.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
-    shared = saved(members.join(sizes, "bucket").drop("count"), "buckets")
+    members = distinct.select("text_id", "first", F.posexplode("bands").alias("band", "bucket"))
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    shared = _without_repeats(saved(members.join(sizes, "bucket"), "buckets"))
 
     wanted = shared.select("text_id", "first").distinct()
     same = (texts["text_id"] == wanted["text_id"]) & texts["doc_id"].eqNullSafe(wanted["first"])
     compared = texts.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, bands array<long>, darts binary, units binary")
     units = saved(compared.groupBy("text_id").agg(*(F.first(c).alias(c) for c in ("bands", "darts", "units"))), "shingles")
-    together = in_blocks(shared.drop("first").join(units, "text_id"), ["bucket"], sizes, "text_id", BLOCK)
+    dealt = shared.select("text_id", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    together = meeting(dealt.join(units, "text_id"), ["bucket"], "text_id")
     classes = components(together.mapInArrow(_links, "a long, b long"))
 
     named = sketched.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))

@@ -45,10 +45,14 @@ def in_blocks(df: DataFrame, keys: list[str], sizes: DataFrame, name: str, most:
     ``high``, and are sorted by ``keys``, ``low`` and ``high``. ``sizes`` has the ``count`` of each group.
     """
     large = sizes.where(F.col("count") > most).select(*keys, F.ceil(F.col("count") / most).cast("int").alias("blocks"))
-    dealt = df.join(large, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(name), F.col("blocks")).cast("int"))
+    return meeting(df.join(large, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), keys, name)
+
+
+def meeting(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """As ``in_blocks``, for rows whose column ``blocks`` has the number of blocks of their group."""
+    dealt = df.withColumn("block", F.pmod(F.xxhash64(name), F.col("blocks")).cast("int"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     pair = [*keys, "low", "high"]
-    rest = [c for c in df.columns if c not in keys]
+    rest = [c for c in df.columns if c not in keys and c != "blocks"]
     return paired.select(*pair, "block", *rest).repartition(*pair).sortWithinPartitions(*pair)
