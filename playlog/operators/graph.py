@@ -3,8 +3,8 @@
 PageRank iterates joins and aggregations: each round joins the edge table
 with the current ranks on the source node, sums contributions per target
 node and adds the teleport and dangling-node mass (a scalar subquery, so no
-value travels through the driver). The edge table is partitioned once by
-source and checkpointed; each round's ranks are checkpointed into the shared
+value travels through the driver). The edge table is checkpointed once, dealt
+as its join left it, so Spark may split a node with very many edges; each round's ranks are checkpointed into the shared
 checkpoint folder, so the plan does not grow with the number of rounds and a
 lost executor recomputes only the current round. Convergence is tested every
 few rounds.
@@ -38,7 +38,6 @@ def pagerank(
     links = (
         weighted.join(out, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-        .repartition("src")
         .checkpoint()
     )
     nodes = (

@@ -61,6 +61,16 @@ def _timed(plays: DataFrame, limit: int, precision: str) -> DataFrame:
     )
 
 
+def _bucket_bounds() -> list[Column]:
+    return [
+        F.min(TICK).alias("_first"),
+        F.max(TICK).alias("_last"),
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count(F.lit(1)).alias("play_count"),
+    ]
+
+
 def session_buckets(
     plays: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
@@ -76,13 +86,7 @@ def session_buckets(
     limit = gap_seconds * ticks_per_second(precision)
     if limit <= 0:
         raise ValueError("gap_seconds must be positive")
-    buckets = _timed(plays, limit, precision).groupBy("user_id", BUCKET).agg(
-        F.min(TICK).alias("_first"),
-        F.max(TICK).alias("_last"),
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.count(F.lit(1)).alias("play_count"),
-    )
+    buckets = _timed(plays, limit, precision).groupBy("user_id", BUCKET).agg(*_bucket_bounds())
     per_user = Window.partitionBy("user_id").orderBy(BUCKET)
     prev_last = F.lag("_last").over(per_user)
     opens = F.when(prev_last.isNull() | _breaks(F.col("_first") - prev_last, limit, boundary), 1).otherwise(0)
@@ -135,21 +139,16 @@ def summarize_sessions(labelled: DataFrame, with_tracks: bool = True) -> DataFra
     return labelled.groupBy("user_id", "session_seq").agg(*aggs)
 
 
-def _bounds(buckets: DataFrame) -> DataFrame:
+def _bounds(buckets: DataFrame, *more: Column) -> DataFrame:
     return buckets.groupBy("user_id", "session_seq").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         (F.max("_last") - F.min("_first")).alias("duration"),
         F.sum("play_count").alias("play_count"),
+        *more,
     )
 
 
-def _bucket_titles(plays: DataFrame, limit: int, precision: str) -> DataFrame:
-    """Per ``(user, bucket)``: its titles as ``(ts, title)`` pairs, combined map-side."""
-    pair = F.when(F.col("track_name").isNotNull(), F.struct(F.col("ts").alias("ts"), F.col("track_name").alias("t")))
-    return _timed(plays, limit, precision).groupBy("user_id", BUCKET).agg(F.collect_list(pair).alias("_pairs"))
-
-
 def sessions(
     plays: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
@@ -161,39 +160,39 @@ def sessions(
 
     Columns ``user_id, session_seq, started_at, ended_at, duration,
     play_count`` and, with ``with_tracks``, ``tracks_played``: the session's
-    non-null titles ordered by ``(ts, title)``, repeats kept. Bounds come from
-    the bucket rows alone; track lists are gathered per bucket, then joined to
-    their session on ``(user, bucket)`` and concatenated.
+    non-null titles ordered by ``(ts, title)``, repeats kept. Bounds and titles
+    are gathered per bucket in one aggregate, joined to the bucket's session
+    number on ``(user, bucket)`` and merged per session.
     """
     buckets = session_buckets(plays, gap_seconds, boundary, precision)
-    bounds = _bounds(buckets)
     if not with_tracks:
-        return bounds
-    tracks = session_tracks(plays, buckets, gap_seconds=gap_seconds, precision=precision)
-    return bounds.join(tracks, ["user_id", "session_seq"])
+        return _bounds(buckets)
+    limit = gap_seconds * ticks_per_second(precision)
+    pair = F.when(F.col("track_name").isNotNull(), F.struct(F.col("ts").alias("ts"), F.col("track_name").alias("t")))
+    titled = _timed(plays, limit, precision).groupBy("user_id", BUCKET).agg(*_bucket_bounds(), F.collect_list(pair).alias("_pairs"))
+    tracks = F.transform(F.sort_array(F.flatten(F.collect_list("_pairs"))), lambda p: p["t"])
+    numbered = titled.join(buckets.select("user_id", BUCKET, "session_seq"), ["user_id", BUCKET])
+    return _bounds(numbered, tracks.alias("tracks_played"))
 
 
 def session_tracks(
     plays: DataFrame,
     buckets: DataFrame,
-    chosen: DataFrame | None = None,
+    chosen: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     precision: str = "s",
 ) -> DataFrame:
-    """``user_id, session_seq, tracks_played`` for the sessions in ``chosen`` (all if None).
+    """``user_id, session_seq, tracks_played`` for the sessions in ``chosen``.
 
-    ``buckets`` comes from ``session_buckets`` with the same rule. Titles are
-    gathered per bucket (combined map-side), matched to their session on
-    ``(user, bucket)`` and concatenated in ``(ts, title)`` order.
+    ``buckets`` comes from ``session_buckets`` with the same rule. Only plays in
+    the buckets of chosen sessions are gathered into lists.
     """
     limit = gap_seconds * ticks_per_second(precision)
-    keys = buckets.select("user_id", BUCKET, "session_seq")
-    if chosen is not None:
-        keys = keys.join(chosen.select("user_id", "session_seq"), ["user_id", "session_seq"], "left_semi")
-    titled = _bucket_titles(plays, limit, precision).join(keys, ["user_id", BUCKET])
-    return titled.groupBy("user_id", "session_seq").agg(
-        F.transform(F.sort_array(F.flatten(F.collect_list("_pairs"))), lambda p: p["t"]).alias("tracks_played")
+    keys = buckets.select("user_id", BUCKET, "session_seq").join(
+        chosen.select("user_id", "session_seq"), ["user_id", "session_seq"], "left_semi"
     )
+    found = _timed(plays, limit, precision).join(keys, ["user_id", BUCKET])
+    return found.groupBy("user_id", "session_seq").agg(ordered_titles().alias("tracks_played"))
 
 
 def session_bounds(
@@ -207,16 +206,16 @@ def session_bounds(
     return buckets, _bounds(buckets)
 
 
-def tracks_between(plays: DataFrame, spans: DataFrame) -> DataFrame:
-    """Track lists of sessions given by ``spans`` (``user_id, started_at, ended_at``).
+def with_tracks_between(plays: DataFrame, spans: DataFrame) -> DataFrame:
+    """``spans`` (with ``user_id, started_at, ended_at``) and the titles played in each, as ``tracks_played``.
 
     ``spans`` must be small (a top-k list): it is broadcast and each play is
-    matched to the span of its user that contains it.
+    matched to the span of its user that contains it. Its columns pass through
+    the aggregate, so the track lists are not joined again.
     """
-    inside = (F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi"))
-    s = spans.select("user_id", F.col("started_at").alias("_lo"), F.col("ended_at").alias("_hi"))
-    matched = plays.where(F.col("ts").isNotNull()).join(F.broadcast(s), "user_id").where(inside)
-    return matched.groupBy("user_id", F.col("_lo").alias("started_at")).agg(ordered_titles().alias("tracks_played"))
+    inside = (F.col("ts") >= F.col("started_at")) & (F.col("ts") <= F.col("ended_at"))
+    matched = plays.select("user_id", "ts", "track_name").join(F.broadcast(spans), "user_id").where(inside)
+    return matched.groupBy(*spans.columns).agg(ordered_titles().alias("tracks_played"))
 
 
 def _within(rows) -> Column:
@@ -279,10 +278,7 @@ def top_sessions(
         "duration",
         "play_count",
     )
-    tracks = tracks_between(plays.where(_within(rows)), winners)
-    return winners.join(tracks, ["user_id", "started_at"], "left").select(
-        *winners.columns, F.coalesce("tracks_played", F.array().cast("array<string>")).alias("tracks_played")
-    ).orderBy(*ranking)
+    return with_tracks_between(plays.where(_within(rows)), winners).orderBy(*ranking)
 
 
 def session_history(sessions_df: DataFrame) -> DataFrame:

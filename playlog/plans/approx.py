@@ -108,11 +108,32 @@ def sample_plays_per_user(spark: SparkSession, root: str) -> DataFrame:
     return sample_plays(read_listens(spark, root))
 
 
-MINHASH_BANDS = 60
-MINHASH_ROWS = 3
+MINHASH_BANDS = 70
+MINHASH_ROWS = 4
 MIN_SIMILARITY = 0.5
 
 
+def similar_candidates(
+    pairs: DataFrame,
+    threshold: float = MIN_SIMILARITY,
+    bands: int = MINHASH_BANDS,
+    rows: int = MINHASH_ROWS,
+) -> DataFrame:
+    """``user_a, user_b, na, nb``: pairs that agree on a band of their MinHash signatures, and their set sizes.
+
+    A user's whole signature is one aggregate, combined before the shuffle.
+    Pairs whose sizes alone keep them below ``threshold`` are left out.
+    """
+    minima = [F.min(F.xxhash64("item", F.lit(f))).alias(f"h{f}") for f in range(bands * rows)]
+    signatures = pairs.groupBy("user").agg(F.count(F.lit(1)).alias("n"), *minima)
+    keys = [F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
+    band = signatures.select("user", "n", F.explode(F.array(*keys)).alias("key"))
+    a = band.select(F.col("user").alias("user_a"), F.col("n").alias("na"), "key")
+    b = band.select(F.col("user").alias("user_b"), F.col("n").alias("nb"), "key")
+    alike = F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb")
+    return a.join(b, "key").where((F.col("user_a") < F.col("user_b")) & alike).drop("key").distinct()
+
+
 def similar_users(
     pairs: DataFrame,
     threshold: float = MIN_SIMILARITY,
@@ -121,34 +142,14 @@ def similar_users(
 ) -> DataFrame:
     """Pairs of users whose sets of ``item`` values have Jaccard similarity >= threshold.
 
-    ``pairs`` holds distinct ``(user, item)`` rows. MinHash signatures
-    (``bands * rows`` hash functions) are computed with built-in hashes and
-    per-(user, function) minima; users sharing a band become candidates; each
-    candidate's exact Jaccard similarity is then computed by joining the two
-    item sets, so reported values are exact and recall is what the banding
-    gives (above 0.9999 at similarity 0.6 with the defaults).
+    ``pairs`` holds distinct ``(user, item)`` rows. Each candidate's exact
+    similarity is computed by joining the two item sets, so reported values are
+    exact and recall is what the banding gives (above 0.9999 at similarity 0.6
+    with the defaults).
     """
-    k = bands * rows
-    funcs = pairs.select("user", "item", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("f"))
-    sig = funcs.groupBy("user", "f").agg(F.min(F.xxhash64("item", "f")).alias("h"))
-    band = sig.groupBy("user", (F.col("f") % bands).alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("f", "h")))).alias("key")
-    )
-    a, b = band.alias("a"), band.alias("b")
-    cand = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")))
-        .where(F.col("a.user") < F.col("b.user"))
-        .select(F.col("a.user").alias("user_a"), F.col("b.user").alias("user_b"))
-        .distinct()
-    )
-    sizes = pairs.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    left = cand.join(pairs.withColumnRenamed("user", "user_a"), "user_a")
-    shared = left.join(pairs.withColumnRenamed("user", "user_b"), ["user_b", "item"]).groupBy("user_a", "user_b").agg(
-        F.count(F.lit(1)).alias("inter")
-    )
-    sized = shared.join(sizes.withColumnRenamed("user", "user_a").withColumnRenamed("n", "na"), "user_a").join(
-        sizes.withColumnRenamed("user", "user_b").withColumnRenamed("n", "nb"), "user_b"
-    )
+    left = similar_candidates(pairs, threshold, bands, rows).join(pairs.withColumnRenamed("user", "user_a"), "user_a")
+    shared = left.join(pairs.withColumnRenamed("user", "user_b"), ["user_b", "item"])
+    sized = shared.groupBy("user_a", "user_b", "na", "nb").agg(F.count(F.lit(1)).alias("inter"))
     sim = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))
     return sized.select("user_a", "user_b", sim.alias("similarity_estimate")).where(
         F.col("similarity_estimate") >= threshold

@@ -13,8 +13,7 @@ extra candidates; no song pairs beyond the observed transitions are formed.
 Counting uses partial aggregates; the per-song top ten is a row_number limit,
 which Spark pre-limits on each partition before the shuffle.
 
-Gender and age: each listener is a sparse vector of play shares per (hashed)
-artist and per UTC hour of day, built from per-(listener, artist) and
+Gender and age: each listener is a sparse vector of play shares per artist and per UTC hour of day, built from per-(listener, artist) and
 per-(listener, hour) aggregates. MLlib's logistic regression (gender) and
 linear regression (age) train on the listeners whose profile states a value
 and predict for every listener with plays. ``evaluate_*`` functions hold out
@@ -34,12 +33,11 @@ from ..functions.time import epoch_seconds
 from ..operators.counts import asc, desc, top_k_per_group
 from ..sources.tables import read_listens, read_profiles
 from .behaviour import transitions_from
-from .taste import sparse_vector
+from .taste import artist_plays, sparse_vector
 
 TOP = 10
 BETA = 10_000.0
 HELD_OUT_QUANTILE = 0.9
-ARTIST_FEATURES = 1 << 14
 HOURS = 24
 # Stated ages outside this range are taken as not stated (profiles hold values such as 0, 1 and 113).
 MIN_AGE, MAX_AGE = 10, 90
@@ -66,10 +64,10 @@ def song_popularity(plays: DataFrame) -> tuple[DataFrame, int]:
     return songs, int(total)
 
 
-def most_played(songs: DataFrame, k: int) -> list[tuple[str | None, str]]:
-    """The ``k`` most played songs (``k`` rows to the driver), ties by artist then title."""
+def most_played(songs: DataFrame, k: int) -> list[tuple[str | None, str, int]]:
+    """The ``k`` most played songs and their plays (``k`` rows to the driver), ties by artist then title."""
     top = songs.orderBy(desc("to_plays"), asc("to_artist"), asc("to_title")).limit(k)
-    return [(r.to_artist, r.to_title) for r in top.collect()]
+    return [(r.to_artist, r.to_title, r.to_plays) for r in top.collect()]
 
 
 def next_song_model(plays: DataFrame, k: int = TOP, beta: float = BETA) -> DataFrame:
@@ -80,21 +78,26 @@ def next_song_model(plays: DataFrame, k: int = TOP, beta: float = BETA) -> DataF
     froms = counts.groupBy(F.col("from_artist").alias("f_artist"), F.col("from_title").alias("f_title")).agg(
         F.sum("transitions").alias("from_n")
     )
+    # The most played songs bring their plays along; only observed successors look theirs up.
     frequent = F.array(
-        *[F.struct(F.lit(a).cast("string").alias("to_artist"), F.lit(t).alias("to_title")) for a, t in popular]
+        *[
+            F.struct(F.lit(a).cast("string").alias("to_artist"), F.lit(t).alias("to_title"), F.lit(n).cast("long").alias("to_plays"))
+            for a, t, n in popular
+        ]
     )
     extra = froms.select(
         F.col("f_artist").alias("from_artist"), F.col("f_title").alias("from_title"), F.inline(frequent)
-    ).select("from_artist", "from_title", "to_artist", "to_title", F.lit(0).cast("long").alias("transitions"))
+    ).withColumn("transitions", F.lit(0).cast("long"))
+    renamed = songs.select(F.col("to_artist").alias("s_artist"), F.col("to_title").alias("s_title"), "to_plays")
+    observed = counts.join(renamed, _same(counts, renamed, [("to_artist", "s_artist"), ("to_title", "s_title")]))
     candidates = (
-        counts.unionByName(extra)
+        observed.drop("s_artist", "s_title")
+        .unionByName(extra)
         .groupBy("from_artist", "from_title", "to_artist", "to_title")
-        .agg(F.sum("transitions").alias("n"))
+        .agg(F.sum("transitions").alias("n"), F.max("to_plays").alias("to_plays"))
     )
-    with_from = candidates.join(froms, _same(candidates, froms, [("from_artist", "f_artist"), ("from_title", "f_title")]))
-    renamed = songs.select(F.col("to_artist").alias("s_artist"), F.col("to_title").alias("s_title"), "to_plays")
-    scored = with_from.join(renamed, _same(with_from, renamed, [("to_artist", "s_artist"), ("to_title", "s_title")]), "left")
-    p_to = F.coalesce(F.col("to_plays"), F.lit(0)) / F.lit(float(max(total, 1)))
+    scored = candidates.join(froms, _same(candidates, froms, [("from_artist", "f_artist"), ("from_title", "f_title")]))
+    p_to = F.col("to_plays") / F.lit(float(max(total, 1)))
     score = (F.col("n") + F.lit(beta) * p_to) / (F.col("from_n") + F.lit(beta))
     ranked = top_k_per_group(
         scored.select("from_artist", "from_title", "to_artist", "to_title", score.alias("score")),
@@ -144,21 +147,16 @@ def evaluate_next_song(plays: DataFrame, k: int = TOP, beta: float = BETA, quant
     return {"transitions": n, "model_hit_rate": (row.model or 0) / max(n, 1), "popular_hit_rate": (row.popular or 0) / max(n, 1)}
 
 
-def listener_features(plays: DataFrame, artist_features: int = ARTIST_FEATURES) -> DataFrame:
-    """``user_id, features``: play shares per hashed artist, then per UTC hour (last 24 slots).
+def listener_features(plays: DataFrame) -> DataFrame:
+    """``user_id, features``: play shares per artist, then per UTC hour (last 24 slots).
 
-    Two artists hashing to one slot add their shares. Rows are pre-aggregated
-    per (listener, slot) before the per-listener gather, so a listener's row
-    holds at most one entry per artist slot and one per hour.
+    Rows are pre-aggregated per (listener, slot) before the per-listener gather,
+    so a listener's row holds at most one entry per artist and one per hour.
     """
-    base = plays.where(F.col("user_id").isNotNull())
-    artists = base.where(F.col("artist_name").isNotNull()).select(
-        "user_id", F.pmod(F.xxhash64("artist_name"), F.lit(artist_features)).cast("int").alias("i"), F.lit(0).alias("kind")
-    )
-    hours = base.where(F.col("ts").isNotNull()).select(
-        "user_id", (F.lit(artist_features) + F.hour("ts")).cast("int").alias("i"), F.lit(1).alias("kind")
-    )
-    counted = artists.unionByName(hours).groupBy("user_id", "kind", "i").agg(F.count(F.lit(1)).alias("n"))
+    artists, width = artist_plays(plays)
+    timed = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    hours = timed.groupBy("user_id", (F.lit(width) + F.hour("ts")).cast("int").alias("i")).agg(F.count(F.lit(1)).alias("n"))
+    counted = artists.withColumn("kind", F.lit(0)).unionByName(hours.withColumn("kind", F.lit(1)))
     per_kind = counted.groupBy("user_id", "kind").agg(
         F.collect_list(F.struct("i", F.col("n").cast("double").alias("v"))).alias("e"), F.sum("n").alias("total")
     )
@@ -166,7 +164,7 @@ def listener_features(plays: DataFrame, artist_features: int = ARTIST_FEATURES)
         "user_id", F.transform("e", lambda x: F.struct(x["i"].alias("i"), (x["v"] / F.col("total")).alias("v"))).alias("e")
     )
     gathered = shares.groupBy("user_id").agg(F.sort_array(F.flatten(F.collect_list("e"))).alias("e"))
-    return gathered.select("user_id", sparse_vector(F.lit(artist_features + HOURS), "e").alias("features"))
+    return gathered.select("user_id", sparse_vector(F.lit(width + HOURS), "e").alias("features"))
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:

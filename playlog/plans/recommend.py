@@ -7,13 +7,15 @@ checkpointed, so ids stay fixed if a task is recomputed.
 
 Each listener gets the ``k`` highest-scoring songs they never played. ALS
 returns a listener's top ``n`` songs, played or not; asking for ``k`` plus the
-number of songs the listener played always leaves ``k`` unplayed ones. Most
-listeners played few songs and share one small ``n``; the few heavy listeners
-are asked for ``k`` plus their own largest count, so nothing is cut off.
+number of songs the listener played always leaves ``k`` unplayed ones. That
+number is rounded up to a power of two, and listeners who share it are asked for
+together: a list is at most twice as long as needed, and there are few groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,6 @@ REG = 0.1
 ALPHA = 10.0
 SEED = 7
 TOP = 10
-LIGHT_MARGIN = 200
 
 
 def dense_ids(keys: DataFrame, name: str) -> DataFrame:
@@ -80,18 +81,12 @@ def fit_implicit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITE
     return als.fit(ratings)
 
 
-def recommend_unplayed(model: ALSModel, ratings: DataFrame, k: int = TOP, margin: int = LIGHT_MARGIN) -> DataFrame:
+def recommend_unplayed(model: ALSModel, ratings: DataFrame, k: int = TOP) -> DataFrame:
     """``u, rank, i, score``: each listener's ``k`` best-scoring unplayed songs."""
-    played = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    light = played.where(F.col("n") <= margin).select("u")
-    heavy = played.where(F.col("n") > margin)
-    heavy_n = heavy.agg(F.max("n")).first()[0]
-    parts = [model.recommendForUserSubset(light, k + margin)]
-    if heavy_n is not None:
-        parts.append(model.recommendForUserSubset(heavy.select("u"), k + int(heavy_n)))
-    recs = parts[0]
-    for more in parts[1:]:
-        recs = recs.unionByName(more)
+    needed = F.count(F.lit(1)) + k
+    asked = ratings.groupBy("u").agg(F.pow(F.lit(2), F.length(F.bin(needed - 1))).cast("int").alias("ask")).checkpoint()
+    sizes = sorted(r.ask for r in asked.select("ask").distinct().collect())
+    recs = reduce(DataFrame.union, [model.recommendForUserSubset(asked.where(F.col("ask") == n).select("u"), n) for n in sizes])
     flat = recs.select("u", F.inline("recommendations")).select("u", "i", F.col("rating").alias("score"))
     unplayed = flat.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
     return top_k_per_group(unplayed, ["u"], k, [desc("score"), asc("i")]).select("u", "rank", "i", "score")

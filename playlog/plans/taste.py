@@ -2,7 +2,7 @@
 
 Plays are counted per (listener, artist) first, so a listener's vector is
 built from at most one entry per artist they played, never from their plays.
-Artists are hashed into a fixed-width sparse feature space; MLlib's k-means
+Artists are numbered, and a sparse vector has a slot for each; MLlib's k-means
 (k-means|| initialisation) clusters the vectors on the executors.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_listens
+from .recommend import dense_ids
 
-FEATURES = 1 << 18
 CLUSTERS = 8
 SEED = 7
 
@@ -26,13 +26,20 @@ def sparse_vector(size, entries):
     return SparseVector(size, [e["i"] for e in entries], [e["v"] for e in entries])
 
 
-def artist_share_vectors(plays: DataFrame, features: int = FEATURES) -> DataFrame:
-    """``user_id, features``: each listener's share of plays per (hashed) artist."""
+def artist_plays(plays: DataFrame) -> tuple[DataFrame, int]:
+    """``(user_id, i, n)``, the plays of each listener per artist number ``i``, and the number of artists."""
     counted = (
         plays.where(F.col("user_id").isNotNull() & F.col("artist_name").isNotNull())
-        .groupBy("user_id", F.pmod(F.xxhash64("artist_name"), F.lit(features)).cast("int").alias("i"))
+        .groupBy("user_id", "artist_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    artists = dense_ids(counted.select("artist_name"), "i")
+    return counted.join(artists, "artist_name").select("user_id", "i", "n"), artists.count()
+
+
+def artist_share_vectors(plays: DataFrame) -> DataFrame:
+    """``user_id, features``: each listener's share of plays per artist."""
+    counted, features = artist_plays(plays)
     entries = counted.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("i", F.col("n").cast("double").alias("v")))).alias("e"),
         F.sum("n").alias("total"),

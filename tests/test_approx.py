@@ -116,6 +116,16 @@ def test_minhash_pairs_against_brute_force(spark, root):
         assert abs(s - truth[p]) <= 0.1
 
 
+def test_unlike_sets_are_rarely_candidates(spark):
+    # Made-up sets: 300 users with 40 of 400 items each, about 5% alike, and one with all items.
+    rows = spark.range(300).selectExpr("CAST(id AS STRING) AS user", "explode(sequence(0, 39)) AS n")
+    rows = rows.selectExpr("user", "CAST(pmod(xxhash64(user, n), 400) AS STRING) AS item").distinct()
+    everything = spark.range(400).selectExpr("'all' AS user", "CAST(id AS STRING) AS item")
+    found = approx.similar_candidates(rows.union(everything)).collect()
+    assert len(found) < 0.005 * 300 * 299 / 2
+    assert not any("all" in (r.user_a, r.user_b) for r in found)
+
+
 def test_minhash_finds_made_up_overlapping_sets(spark):
     from playlog.plans.approx import similar_users
 

@@ -24,7 +24,7 @@ def test_unplayed_top_ten_matches_brute_force(spark):
     plays = read_listens(spark, os.path.join(data_dir(), "sf0.001"))
     ratings, users, songs = recommend.implicit_ratings(plays)
     model = recommend.fit_implicit_als(ratings, rank=8, iterations=5)
-    ours = recommend.recommend_unplayed(model, ratings, k=10, margin=5).collect()
+    ours = recommend.recommend_unplayed(model, ratings, k=10).collect()
     uf = {r.id: np.array(r.features) for r in model.userFactors.collect()}
     items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
     played = {}
