@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.components import components
-from playlog.llm.tables import in_blocks, saved
-from playlog.llm.vectors import as_array, groups, packed, unpacked
+from playlog.llm.tables import meeting, saved
+from playlog.llm.vectors import as_array, groups, unpacked
 
 #: Cosine from which two vectors are linked.
 SIMILAR = 0.9
@@ -47,6 +47,13 @@ def learn_rotation(sample: np.ndarray, bits: int, seed: int = 0) -> np.ndarray:
     return np.hstack(made)[:, :bits]
 
 
+def _units(rows: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1, in double precision."""
+    rows = rows.astype(np.float64)
+    rows = rows / np.maximum(np.abs(rows).max(axis=1, keepdims=True), 1e-300)
+    return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-300)
+
+
 def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links and components of vectors with a cosine of at least 0.9.
 
@@ -56,17 +63,17 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     nothing. Equal vectors are compared once and count each. Vectors of different length
     are compared as if filled up with zeros.
     """
+    # Vectors travel as they came, single precision taking half the room of double.
+    kind = np.float32 if df.select(vector).dtypes[0][1] == "array<float>" else np.float64
 
-    def normal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, whole = as_array(batch.column(1))
-            rows = rows / np.maximum(np.abs(rows).max(axis=1, keepdims=True), 1e-300)
-            length = np.sqrt((rows * rows).sum(axis=1))
-            unit = packed(rows / np.maximum(length, 1e-300)[:, None])
-            values = pa.array([x.as_py() if w else None for x, w in zip(unit, whole & (length > 0), strict=True)], pa.binary())
+            rows, whole = as_array(batch.column(1), kind)
+            whole &= (rows != 0).any(axis=1)
+            values = pa.array([row.tobytes() if w else None for row, w in zip(rows, whole, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), values], ["vec_id", "v"])
 
-    rows = saved(df.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>")).mapInArrow(normal, "vec_id long, v binary"), "units")
+    rows = saved(df.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>")).mapInArrow(pack, "vec_id long, v binary"), "vectors")
     distinct = rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
     distinct = saved(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
     total = distinct.count()
@@ -76,33 +83,31 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     piece = min(30, max(4, round(math.log2(total)) - 4))
     agree = (1 - math.acos(SIMILAR) / math.pi) ** piece
     tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
-    rotation = learn_rotation(unpacked(pa.array(sample, pa.binary()), np.float64), piece * tables)
+    rotation = learn_rotation(_units(unpacked(pa.array(sample, pa.binary()), kind)), piece * tables)
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            v = unpacked(batch.column(1), np.float64)
+            v = _units(unpacked(batch.column(1), kind))
             width = min(v.shape[1], len(rotation))
             bits = (v[:, :width] @ rotation[:width] > 0).reshape(len(v), tables, piece)
             codes = bits @ (1 << np.arange(piece, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, packed(codes.astype(np.int32))], ["id", "v", "n", "codes"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes.astype(np.int32)), pa.list_(pa.int32()))], ["id", "v", "n", "codes"])
 
-    coded = saved(distinct.select("id", "v", "n").mapInArrow(code, "id long, v binary, n long, codes binary"), "codes")
-
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = unpacked(batch.column(3), np.int32)
-            for t in range(tables):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), t, np.int32)), pa.array(codes[:, t]), *batch.columns], ["t", "piece", "id", "v", "n", "codes"])
+    coded = saved(distinct.select("id", "v", "n").mapInArrow(code, "id long, v binary, n long, codes array<int>"), "codes")
 
-    listed = coded.mapInArrow(pieces, "t int, piece int, id long, v binary, n long, codes binary")
-    together = in_blocks(listed, ["t", "piece"], listed.groupBy("t", "piece").count(), "id", BLOCK)
+    # Only ids and codes are needed to see which buckets are large, so each vector is sent to its buckets once.
+    listed = coded.select("id", F.posexplode("codes").alias("t", "piece"))
+    large = listed.groupBy("t", "piece").count().where(F.col("count") > BLOCK)
+    split = listed.join(large, ["t", "piece"]).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("t", F.ceil(F.col("count") / BLOCK).cast("int")))).alias("split"))
+    sent = coded.join(split, "id", "left").select("*", F.posexplode("codes").alias("t", "piece"))
+    together = meeting(sent.withColumn("blocks", F.coalesce(F.col("split")[F.col("t")], F.lit(1))).drop("split"), ["t", "piece"], "id")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, leads = [], [], []
         for group in groups(batches, 4):
             if group.num_rows > 1:
                 t, low, high = (group.column(c)[0].as_py() for c in ("t", "low", "high"))
-                v, codes = unpacked(group.column("v"), np.float64), unpacked(group.column("codes"), np.int32)
+                v, codes = _units(unpacked(group.column("v"), kind)), np.array(group.column("codes").to_pylist(), np.int32)
                 block, n, own = (np.asarray(group.column(c)) for c in ("block", "n", "id"))
                 near = v @ v.T >= SIMILAR
                 np.fill_diagonal(near, False)

@@ -37,19 +37,13 @@ def with_running_totals(df: DataFrame, group: str, part: str, order: list[str],
     )
 
 
-def in_blocks(df: DataFrame, keys: list[str], sizes: DataFrame, name: str, most: int) -> DataFrame:
-    """Bring the rows of a group together for comparing all pairs, at most ``most`` or so at once.
+def meeting(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Bring the rows of a group together for comparing all pairs, one block or two at once.
 
-    A group with more rows is dealt into blocks by a hash of column ``name``, and each pair of
-    blocks meets in a task of its own: rows get their ``block`` and the pair's ``low`` and
-    ``high``, and are sorted by ``keys``, ``low`` and ``high``. ``sizes`` has the ``count`` of each group.
+    Column ``blocks`` has the number of blocks of a row's group. Rows are dealt into them by a
+    hash of column ``name``, and each pair of blocks meets in a task of its own: rows get their
+    ``block`` and the pair's ``low`` and ``high``, and are sorted by ``keys``, ``low`` and ``high``.
     """
-    large = sizes.where(F.col("count") > most).select(*keys, F.ceil(F.col("count") / most).cast("int").alias("blocks"))
-    return meeting(df.join(large, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), keys, name)
-
-
-def meeting(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """As ``in_blocks``, for rows whose column ``blocks`` has the number of blocks of their group."""
     dealt = df.withColumn("block", F.pmod(F.xxhash64(name), F.col("blocks")).cast("int"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
