@@ -63,14 +63,18 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def schedule(targets: DataFrame) -> DataFrame:
-    """The slots of the mix: ``_source``, ``slot`` and the ``_block`` of the source that it takes."""
+    """The slots of the mix: ``_source``, ``slot`` and the ``_block`` of the source that it takes.
+
+    They are written, as Spark judges by their true size whether to broadcast them; from the
+    few targets alone it would take them for a few rows, however many they are.
+    """
     chunk = 1 << 16
     chunks = targets.where("_blocks > 0").withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1, F.lit(chunk)))).repartition("_source", "_from")
     points = chunks.withColumn("_at", F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + chunk, F.col("_blocks")) - 1)))
     reversed_bits = F.reverse(F.lpad(F.bin(F.col("_first") + F.col("_at")), F.col("_bits"), F.lit("0")))
     slots = points.select("_source", F.conv(reversed_bits, 2, 10).cast("long").alias("slot"))
     slots = slots.withColumn("_part", F.shiftright("slot", 16))
-    return with_running_totals(slots, "_source", "_part", ["slot"], {"_block": F.lit(1)}).drop("_part")
+    return saved(with_running_totals(slots, "_source", "_part", ["slot"], {"_block": F.lit(1)}).drop("_part"), "mix-slots")
 
 
 def placed(df: DataFrame, text: str = "text", source: str = "source", seed: int = 0) -> DataFrame:
