@@ -68,8 +68,12 @@ def rarity(string: str) -> int:
     if min(math.erfc(uneven / math.sqrt(2)) / 2, math.erfc(serial / math.sqrt(2))) < FAIL / 2:
         return 0
     mean = 1 + n / ORDINARY
-    tail = sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(changes, changes + 40))
-    return max(0, round(-10 * math.log10(tail)))
+    # Poisson tail in logarithms: for long strings, every term is too small for a float. Past the mean, terms soon vanish.
+    last = max(changes, int(mean)) + 40 + int(10 * math.sqrt(mean))
+    terms = [k * math.log(mean) - mean - math.lgamma(k + 1) for k in range(changes, last)]
+    most = max(terms)
+    tail = most + math.log(sum(math.exp(t - most) for t in terms))
+    return max(0, round(-10 * tail / math.log(10)))
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, int | None]]:
