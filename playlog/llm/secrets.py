@@ -3,7 +3,8 @@
 Long strings of letters and digits go through a battery of tests under the
 encoding that their characters suggest: a chi-squared test of how evenly they use
 its alphabet, a runs test of how often letters, capitals and digits alternate, and
-the correlation of neighbours. False discoveries are controlled within classes of
+the correlation of neighbours. Where nothing alternates, as in keys of small letters
+only, the letters are held against those of ordinary words. False discoveries are controlled within classes of
 length over the whole corpus, so many short words don't hide or fake a long key.
 """
 
@@ -27,17 +28,25 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 #: Shortest secret value, access key, hex string and tested string.
 LEAST = {"assign": 6, "access": 20, "hex": 24, "random": 16}
-LONG = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{16,}={0,2}")
+#: Runs of both base64 alphabets, which hold all tested strings, and strings of the standard and of the URL-safe one.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+LONG = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
+LONG_URL = re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
 #: Encodings by alphabet; a string has the first that holds all its characters.
 ENCODINGS = (
     "0123456789",
     "0123456789abcdef",
     "0123456789ABCDEF",
+    "abcdefghijklmnopqrstuvwxyz",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
+#: Letters from a to z in a thousand of ordinary words: about the mean of English, French, German and Spanish.
+LETTERS = (84, 16, 32, 45, 140, 14, 19, 30, 68, 4, 8, 45, 28, 76, 61, 19, 5, 66, 74, 68, 41, 12, 11, 3, 9, 8)
 #: Share of false discoveries, and chance at which a random string may fail the other tests.
 FALSE, FAIL = 0.01, 0.001
 #: Alternations that an ordinary string has at least on average: one, and one more per so many characters.
@@ -46,15 +55,17 @@ FOUND = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.Str
 
 
 def rarity(string: str) -> int:
-    """How unlikely an ordinary string alternates as much: minus ten times the logarithm of the chance.
+    """How unlikely an ordinary string looks as random: minus ten times the logarithm of the chance.
 
-    0 for words and numbers of one kind of character, and for strings that a test shows not
-    to be random.
+    It is judged by its alternations or, where it has next to none, by its letters. 0 for
+    strings that a test shows not to be random, and for numbers: an account number is as
+    evenly spread as a key of digits.
     """
     kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" for c in string if c.isalnum()]
     n = len(kinds)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    if changes < 3:
+    letters = [ord(c) - ord("a") for c in string.lower() if c.isalpha()]
+    if changes < 3 and not letters:
         return 0
     alphabet = next(a for a in ENCODINGS if set(string) <= {*a, "="})
     size = len(alphabet)
@@ -67,6 +78,9 @@ def rarity(string: str) -> int:
     serial = abs(sum((p - mean) * (q - mean) for p, q in zip(places, places[1:], strict=False)) / around + 1 / len(places)) * math.sqrt(len(places))
     if min(math.erfc(uneven / math.sqrt(2)) / 2, math.erfc(serial / math.sqrt(2))) < FAIL / 2:
         return 0
+    if changes < 3:
+        # Ordinary words reach a likelihood ratio of x with a chance of 1 / x at most
+        return max(0, round(10 * sum(math.log10(sum(LETTERS) / len(LETTERS) / LETTERS[i]) for i in letters)))
     mean = 1 + n / ORDINARY
     # Poisson tail in logarithms: for long strings, every term is too small for a float. Past the mean, terms soon vanish.
     last = max(changes, int(mean)) + 40 + int(10 * math.sqrt(mean))
@@ -76,6 +90,25 @@ def rarity(string: str) -> int:
     return max(0, round(-10 * tail / math.log(10)))
 
 
+def _rated(text: str, runs: list[re.Match], known: list[tuple]) -> list[tuple[int, int, int, int | None]]:
+    """The tested strings in the runs of a text outside the known spans, with their rarity.
+
+    A URL-safe string counts as a whole, and as no less rare than any part between its
+    signs, unless it is shown not to be random: then its parts count by themselves.
+    """
+    free = lambda m: not any(begin < m.end() and m.start() < end for begin, _, end, _ in known)
+    rated = [(m.start(), 3, m.end(), rarity(m[0])) for run in runs for m in LONG.finditer(text, *run.span()) if free(m)]
+    for m in (m for run in runs if "-" in run[0] or "_" in run[0] for m in LONG_URL.finditer(text, *run.span())):
+        if ("-" in m[0] or "_" in m[0]) and m[0].strip("-_=") and free(m):
+            parts = [s for s in rated if s[0] < m.end() and m.start() < s[2]]
+            whole = rarity(m[0])
+            if whole or not parts:
+                rare = [(m.start(), 3, m.end(), whole), *(s for s in parts if s[3])]
+                rated = [s for s in rated if s not in parts]
+                rated.append((min(s[0] for s in rare), 3, max(s[2] for s in rare), max(s[3] for s in rare)))
+    return rated
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, int | None]]:
     """Spans as (start, kind, end, rarity), in order. Pattern spans have no rarity; tested strings don't overlap them."""
     spans = []
@@ -84,15 +117,11 @@ def find_spans(text: str) -> list[tuple[int, int, int, int | None]]:
         spans += [(m.start(), 0, m.end(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST["assign"]]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end(), None) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST["access"]]
-    strings = list(LONG.finditer(text))
-    for s in strings:
+    runs = list(RUN.finditer(text))
+    for s in runs:
         if len(s[0]) >= LEAST["hex"]:
             spans += [(m.start(), 2, m.end(), None) for m in HEX.finditer(text, s.start(), s.end()) if len(m[0]) >= LEAST["hex"]]
-    known = sorted(spans)
-    for s in strings:
-        if not any(begin < s.end() and s.start() < end for begin, _, end, _ in known):
-            spans.append((s.start(), 3, s.end(), rarity(s[0])))
-    return sorted(spans, key=lambda s: s[:3])
+    return sorted(spans + _rated(text, runs, spans), key=lambda s: s[:3])
 
 
 def scan(df: DataFrame, text: str = "text") -> DataFrame:
