@@ -2,8 +2,8 @@
 
 Captures are sorted by URL with the host reversed, so a site's pages stand
 together, and stored in compressed blocks. A sparse directory has the first and last
-key of each block. A lookup searches the directory, then a block, and reads just the
-record's range of the archive.
+key of each block and its place. A lookup searches the directory, then reads the blocks
+found there, each in one task, and just the records' ranges of the archives.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 #: Captures in a block of the index.
 BLOCK = 2000
+#: Bytes of payload that a reading task holds before it hands them on.
+HELD = 16 << 20
 CAPTURES = "key string, page_id long, file string, offset long, length long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
 
@@ -117,17 +119,27 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     captures = spark.read.schema(CAPTURES).parquet(f"{folder}/captures")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = _store(folder)
+        store.create_dir(f"{base}/blocks")
+        out, file, offset = None, f"{base}/blocks/{uuid.uuid4().hex}", 0
         for batch in batches:
+            out = out or store.open_output_stream(file, compression=None)
+            found = []
             for at in range(0, batch.num_rows, BLOCK):
                 rows = [list(r.values()) for r in batch.slice(at, BLOCK).to_pylist()]
-                yield _batch([(rows[0][0], rows[-1][0], zlib.compress(json.dumps(rows).encode()))], ["first_key", "last_key", "block"])
+                out.write(block := zlib.compress(json.dumps(rows).encode()))
+                found.append((rows[0][0], rows[-1][0], file, offset, len(block)))
+                offset += len(block)
+            yield _batch(found, ["first_key", "last_key", "file", "offset", "length"])
+        if out:
+            out.close()
 
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    ordered.mapInArrow(blocks, "first_key string, last_key string, block binary").write.parquet(f"{folder}/index")
+    ordered.mapInArrow(blocks, "first_key string, last_key string, file string, offset long, length long").write.parquet(f"{folder}/index")
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = {"page_id": pa.int64(), "offset": pa.int64(), "length": pa.int64(), "block": pa.binary()}
+    kinds = {"page_id": pa.int64(), "offset": pa.int64(), "length": pa.int64()}
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds.get(n, pa.string())) for i, n in enumerate(names)], names)
 
 
@@ -135,41 +147,58 @@ def read_pages(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
     """The records of all captures of the given URLs (column ``url``), in no order.
 
     Repeated URLs count once. The wanted keys are sorted, so a task opens only the part of
-    the directory and the blocks between its first and last key.
+    the directory between its first and last key. The blocks found there are dealt over
+    the tasks, so the captures of one URL are read by as many tasks as they have blocks.
     """
     keys = urls.select(url_key("url").alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         index = ds.dataset(f"{base}/index", filesystem=store, format="parquet")
-        opened = lru_cache(64)(store.open_input_file)
         for batch in batches:
             wanted = batch.column(0).to_pylist()
             near = (ds.field("last_key") >= wanted[0]) & (ds.field("first_key") <= wanted[-1]) if wanted else ds.scalar(False)
-            directory = index.to_table(["first_key", "last_key"], filter=near).to_pylist()
-            order = sorted(range(len(directory)), key=lambda i: (directory[i]["first_key"], directory[i]["last_key"]))
-            stored = index.to_table(["block"], filter=near).column("block")
-            last = [directory[i]["last_key"] for i in order]
-            captures = lru_cache(4)(lambda i, stored=stored, order=order: json.loads(zlib.decompress(stored[order[i]].as_py())))
+            directory = sorted(tuple(r.values()) for r in index.to_table(["first_key", "last_key", "file", "offset", "length"], filter=near).to_pylist())
+            last = [r[1] for r in directory]
             found = []
             for key in wanted:
                 block = bisect_left(last, key)
-                while block < len(order) and directory[order[block]]["first_key"] <= key:
-                    rows = captures(block)
-                    at = bisect_left(rows, key, key=lambda r: r[0])
-                    while at < len(rows) and rows[at][0] == key:
-                        _, _, file, offset, length = rows[at]
-                        source = opened(file)
-                        source.seek(offset)
-                        found.append(_parsed(source.read(length)))
-                        at += 1
+                while block < len(directory) and directory[block][0] <= key:
+                    found.append((key, *directory[block][2:]))
                     block += 1
-                if len(found) >= 1000:
-                    yield pa.RecordBatch.from_pylist(found, RECORD_SCHEMA)
-                    found = []
-            yield pa.RecordBatch.from_pylist(found, RECORD_SCHEMA)
+                    if len(found) >= 10_000:
+                        yield _batch(found, ["key", "file", "offset", "length"])
+                        found = []
+            yield _batch(found, ["key", "file", "offset", "length"])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = _store(folder)
+        opened = lru_cache(64)(store.open_input_file)
+
+        def stored(file: str, offset: int, length: int) -> bytes:
+            source = opened(file)
+            source.seek(offset)
+            return source.read(length)
 
-    return keys.mapInArrow(read, RECORDS)
+        captures = lru_cache(1)(lambda *place: json.loads(zlib.decompress(stored(*place))))
+        found, held = [], 0
+        for batch in batches:
+            for key, *place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows = captures(*place)
+                at = bisect_left(rows, key, key=lambda r: r[0])
+                while at < len(rows) and rows[at][0] == key:
+                    found.append(_parsed(stored(*rows[at][2:])))
+                    held += found[-1]["payload_bytes"]
+                    at += 1
+                    if len(found) >= 1000 or held >= HELD:
+                        yield pa.RecordBatch.from_pylist(found, RECORD_SCHEMA)
+                        found, held = [], 0
+        yield pa.RecordBatch.from_pylist(found, RECORD_SCHEMA)
+
+    places = keys.mapInArrow(locate, "key string, file string, offset long, length long")
+    # A fixed number of tasks: places are small, and Spark would otherwise join them into few tasks that read much
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "file", "offset").sortWithinPartitions("file", "offset", "key").mapInArrow(read, RECORDS)
 
 
 RECORD_SCHEMA = pa.schema([(n, pa.int64() if k == "long" else pa.string()) for n, k in (f.split(" ") for f in RECORDS.split(", "))])

@@ -63,6 +63,17 @@ def test_archives_give_every_page_back(spark):
     assert warc.read_pages(spark, empty, pages).count() == 0
 
 
+def test_captures_of_one_url_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK", 10)
+    monkeypatch.setattr(warc, "HELD", 100)
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.when(F.col("id") % 4 == 0, F.concat(F.lit("http://a.org/"), "id")).alias("url"), F.concat(F.lit("page "), "id").alias("html"))
+    folder = new_folder(spark, "archives")
+    warc.write_archives(pages, folder)
+    rows = warc.read_pages(spark, folder, pages).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.page_id, r.payload) for r in rows) == [(i, f"page {i}") for i in range(400)]
+    assert len({r.task for r in rows if r.url is None}) > 4
+
+
 VECTORS = "vec_id long, embedding array<float>, v int"
 ODD_VECTORS = [None, [], [0.0] * 8, [1.0, None] + [0.0] * 6, [float("nan")] * 8, [float("inf")] * 8, [0.5, 0.5]]
 
