@@ -36,6 +36,8 @@ ASIDE_NAMES = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Elements that hold the main text whatever their class says of the page.
+FRAME = frozenset("html body main article".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Score of a word where the labelled pages say nothing, and of a tag.
 WORD, TAG = 1.0, -0.2
@@ -46,13 +48,14 @@ MOST = 3.0
 def _place(tag: str, attributes: str, around: tuple[str, bool]) -> tuple[str, bool]:
     """The part of the page that a tag opens: its name, and whether it holds no main text.
 
-    Within a part without main text, everything belongs to that part.
+    Within a part without main text, everything belongs to that part. A class name counts
+    if all its words do: ``cookie-banner`` is no main text, but ``has-sidebar`` may hold it.
     """
     if around[1] or tag in INLINE:
         return around
-    names = [n for found in NAMES.findall(attributes) for n in re.split(r"[^a-z]+", "".join(found).lower()) if n]
-    if odd := next((n for n in names if n in ASIDE_NAMES), None):
-        return f"{tag}.{odd}", True
+    names = [] if tag in FRAME else [re.findall("[a-z]+", n) for found in NAMES.findall(attributes) for n in "".join(found).lower().split()]
+    if odd := next((n for n in names if n and ASIDE_NAMES.issuperset(n)), None):
+        return f"{tag}.{odd[0]}", True
     if tag in ASIDE:
         return tag, True
     return (tag, False) if tag in ("article", "main", "section", "table", "ul", "ol", "body") else around
