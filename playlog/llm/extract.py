@@ -2,7 +2,8 @@
 
 Words score by the part of the page in which they stand, tags score negative, and
 one linear scan finds the contiguous region with the largest sum. The weights come
-from labelled pages: those whose own ``<article>`` marks the main text.
+from labelled pages: those whose own ``<article>`` marks the main text. On other pages,
+any part that may hold main text scores like an article.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 WORD, TAG = 1.0, -0.2
 #: Largest score of a word, either way.
 MOST = 3.0
+#: Words for which the score without labelled pages counts in that learned from them.
+PRIOR = 100
 
 
 def _place(tag: str, attributes: str, around: tuple[str, bool]) -> tuple[str, bool]:
@@ -89,13 +92,13 @@ def runs(page: str) -> Iterator[tuple[str, bool, bool, str]]:
 
 
 def count_words(page: str) -> Counter:
-    """Words of a labelled page by part of the page and whether they are main text."""
+    """Words of a labelled page by part of the page and whether they are main text; none for a page without words in an article."""
     counts: Counter = Counter()
     if re.search(r"<article\b", page, re.I):
         for name, aside, inside, text in runs(page):
             if words := len(text.split()):
                 counts[name, inside and not aside] += words
-    return counts
+    return counts if any(main for _, main in counts) else Counter()
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -103,10 +106,15 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
     Character references are decoded and white space becomes one space.
     """
+    parts = list(runs(page))
+    labelled = any(inside and not aside and text.strip() for _, aside, inside, text in parts)
+    article = max(WORD, weights.get("article", WORD))
     found, total, begin, best, region = [], 0.0, 0, 0.0, (0, 0)
-    for name, aside, _, text in runs(page):
+    for name, aside, inside, text in parts:
         if words := len(text.split()):
-            total += words * (weights.get(name, -WORD if aside else WORD))
+            # What an article holds besides main text is left out, but doesn't end it
+            if not (aside and inside):
+                total += words * (weights.get(name, -WORD if aside else WORD) if aside or labelled else article)
         else:
             total += TAG
         found.append((aside, text))
@@ -121,7 +129,8 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
     """Score of a word by part of the page, as log odds of being main text.
 
     Counted over all labelled pages; one row for each named part comes back. The names
-    are bounded by the element and class names known above.
+    are bounded by the element and class names known above. Few words move a score little
+    from what it is without any.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +144,11 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
     words = F.sum(F.when(F.col("main"), F.col("words")).otherwise(0))
     other = F.sum(F.when(~F.col("main"), F.col("words")).otherwise(0))
     counted = pages.select(column).mapInArrow(count, "name string, main boolean, words long").groupBy("name").agg(words.alias("main"), other.alias("other"))
-    return {r.name: max(-MOST, min(MOST, math.log((r.main + 1) / (r.other + 1)))) for r in counted.collect() if r.main + r.other >= 100}
+    scores = {}
+    for r in counted.collect():
+        main = PRIOR / (1 + math.exp(WORD if r.name in ASIDE or "." in r.name else -WORD))
+        scores[r.name] = max(-MOST, min(MOST, math.log((r.main + main) / (r.other + PRIOR - main))))
+    return scores
 
 
 def extract(pages: DataFrame, weights: dict[str, float], column: str = "html") -> DataFrame:
