@@ -126,7 +126,8 @@ def mix(df: DataFrame) -> DataFrame:
     """The mixed documents in the order of the schedule, with the columns of ``df``.
 
     A document appears once for each pass that takes it. Where a source's share ends
-    within a document, its text ends there too.
+    within a document, its text ends after the last word of the share, with its white space
+    as it was. Documents without words are left out.
     """
     order = saved(placed(df), "mix-order")
     targets = saved(source_targets(order), "mix-targets")
@@ -138,6 +139,7 @@ def mix(df: DataFrame) -> DataFrame:
         .where("_words > 0")
         .withColumn("_block", F.floor(begin / BLOCK))
     )
-    cut = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"), F.lit(1), F.col("_words").cast("int")), " ")
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
     mixed = passes.join(schedule(targets), ["_source", "_block"]).withColumn("text", F.when(F.col("_words") < F.col("size"), cut).otherwise(F.col("text")))
     return mixed.repartitionByRange("slot", "_start").sortWithinPartitions("slot", "_start").select(*df.columns)
