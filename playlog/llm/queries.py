@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import bpe, extract, mixing, near_text, near_vectors, quality, secrets, topk, warc
+from playlog.llm import bpe, extract, infill, mixing, near_text, near_vectors, quality, rank_bpe, secrets, topk, warc
 from playlog.llm.tables import saved
 from playlog.workspace import new_folder
 
@@ -20,6 +20,11 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def token_ranks() -> str:
+    """The token ranks for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -85,3 +90,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def vector_classes(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of near-duplicate vectors."""
     return near_vectors.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def rank_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document by token ranks, decode it again, and return digests of both."""
+    encoded = rank_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), token_ranks())
+    return bpe.token_digests(rank_bpe.decode(encoded, token_ranks()))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the text restored from that, as digests."""
+    return infill.infill_digests(infill.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text")))
