@@ -11,6 +11,7 @@ under a filter, which Spark pre-limits on each partition before the shuffle
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,3 +64,31 @@ def top_k_per_group(
 def top_tracks(plays: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most played songs, ties broken by artist then title."""
     return top_k(play_counts(plays), k, [desc("play_count"), asc("artist_name"), asc("track_name")])
+
+
+def medians(counts: DataFrame, keys: Sequence[str], value: str, count: str = "n", name: str = "median") -> DataFrame:
+    """The median of ``value`` per group, from how often each value occurs.
+
+    For an even number of values it is the mean of the middle two. ``counts`` has one
+    row per group and value, so a group is as large as its number of different values,
+    however many there are. Without ``keys`` all rows are one group.
+    """
+    group = [F.col(k) for k in keys] or [F.lit(0)]
+    upto = F.sum(count).over(Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum(count).over(Window.partitionBy(*group))
+    middle = counts.select(*keys, value, upto.alias("_upto"), total.alias("_total")).where(F.col("_upto") * 2 >= F.col("_total"))
+    upper = F.min(F.when(F.col("_upto") * 2 > F.col("_total"), F.col(value)))
+    return middle.groupBy(*keys).agg(((F.min(value) + upper) / 2).alias(name))
+
+
+def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, count: str = "n") -> DataFrame:
+    """Per group the non-null ``value`` with most rows, the smallest one where several have as many."""
+    summed = counts.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(count).alias("_n"))
+    return summed.groupBy(*keys).agg(F.min(F.struct(-F.col("_n"), F.col(value).alias("value")))["value"].alias(value))
+
+
+def join_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows equal in ``columns``, null being equal to null. The result has these columns once."""
+    renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in columns})
+    equal = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in columns))
+    return left.join(renamed, equal, how).drop(*(f"_right_{c}" for c in columns))

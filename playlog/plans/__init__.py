@@ -7,6 +7,9 @@
 * ``quality``: duplicates, clock anomalies, nulls, spellings, coverage;
 * ``popularity``: artists, songs, days, months, countries, audiences;
 * ``behaviour``: gaps, runs, skips, streaks, retention, per-user sessions;
+* ``listening_time``: estimated hours of listening, from song lengths that the log implies;
+* ``catalogue``: songs with their spellings merged, and plays linked to them;
+* ``charts`` and ``year_review``: the weekly song chart, and each listener's year;
 * ``approx``: sketches, quantiles, sampling, MinHash similarity;
 * ``graph``: PageRank over session transitions;
 * ``taste`` and ``recommend``: listener clusters and ALS recommendations.

@@ -1,5 +1,5 @@
 """Sinks: Parquet folders and text-line folders that refuse to overwrite."""
 
-from .files import write_parquet, write_text
+from .files import stored, write_parquet, write_text
 
-__all__ = ["write_parquet", "write_text"]
+__all__ = ["stored", "write_parquet", "write_text"]

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import new_folder
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new Parquet folder; fail if the folder exists."""
@@ -21,3 +23,14 @@ def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     Fails if the folder exists.
     """
     lines.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table in the shared folder and read it back.
+
+    For results that several later steps read: they are computed once, Spark
+    knows their true size, and a lost executor costs nothing of them.
+    """
+    path = new_folder(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
