@@ -87,11 +87,15 @@ def placed(df: DataFrame, text: str = "text", source: str = "source", seed: int
     columns = [c for c in df.columns if c not in ("size", "source_size", "target")]
     sized = df.select(*columns, word_count(text).alias("size"), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("_source"))
     sized = sized.withColumn("_mixed", F.xxhash64(F.lit(seed), *columns))
-    sized = sized.withColumn("_part", F.pmod("_mixed", F.lit(PARTS)))
     if source != "source":
         sized = sized.withColumn("source", F.col(source))
-    order = with_running_totals(sized, "_source", "_part", ["_mixed"], {"_start": F.col("size"), "_place": F.lit(1)})
-    return order.drop("_part", "_mixed")
+    return in_order(sized, {"_start": F.col("size"), "_place": F.lit(1)}).drop("_mixed")
+
+
+def in_order(sized: DataFrame, totals: dict[str, F.Column]) -> DataFrame:
+    """Add running totals over the documents of each ``_source`` by their hash ``_mixed``, which deals them into parts."""
+    dealt = sized.withColumn("_part", F.floor(F.col("_mixed") / F.lit(2**64 // PARTS)))
+    return with_running_totals(dealt, "_source", "_part", ["_mixed"], totals).drop("_part")
 
 
 def pieces(order: DataFrame, slots: DataFrame) -> DataFrame:
@@ -122,24 +126,45 @@ def mix_sizes(df: DataFrame) -> DataFrame:
     return taken.groupBy(*keys).agg(F.sum("words").alias("taken")).drop("_source", "_place")
 
 
-def mix(df: DataFrame) -> DataFrame:
+def mix(df: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents in the order of the schedule, with the columns of ``df``.
 
     A document appears once for each pass that takes it. Where a source's share ends
     within a document, its text ends after the last word of the share, with its white space
     as it was. Documents without words are left out.
+
+    Order and schedule are worked out on hashes and sizes. As the hashes are spread evenly, a
+    document's hash tells about where in the mix it goes, so texts and their exact places are
+    sent there at once, and each text travels once for each time it is taken. At the borders
+    of tasks the order may be off by the little that hashes are uneven.
     """
-    order = saved(placed(df), "mix-order")
+    names = ["_source", "_mixed", "_also"]
+    hashes = [F.xxhash64(F.lit(s), *df.columns).alias(n) for s, n in ((seed, "_mixed"), (~seed, "_also"))]
+    named = df.select(F.struct(*df.columns).alias("_row"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), *hashes)
+    sized = named.select(*names, F.col("_row.source").alias("source"), word_count("_row.text").alias("size"))
+    order = saved(in_order(sized, {"_start": F.col("size")}), "mix-order")
     targets = saved(source_targets(order), "mix-targets")
+
     begin = F.col("_start") + F.col("_pass") * F.col("source_size")
     passes = (
-        order.join(targets.select("_source", "source_size", "target"), "_source")
+        order.drop("source")
+        .join(targets.select("_source", "source_size", "target"), "_source")
         .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1))))
         .withColumn("_words", F.least(F.col("size"), F.round("target").cast("long") - begin))
         .where("_words > 0")
         .withColumn("_block", F.floor(begin / BLOCK))
     )
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
-    mixed = passes.join(schedule(targets), ["_source", "_block"]).withColumn("text", F.when(F.col("_words") < F.col("size"), cut).otherwise(F.col("text")))
-    return mixed.repartitionByRange("slot", "_start").sortWithinPartitions("slot", "_start").select(*df.columns)
+    place = F.struct("slot", "_start", F.when(F.col("_words") < F.col("size"), F.col("_words").cast("int")).alias("words"))
+    placed_rows = passes.join(schedule(targets), ["_source", "_block"])
+    places = saved(placed_rows.select(*names, "_pass", (F.col("source_size") / F.col("target")).alias("_span"), place.alias("_place")), "mix-places")
+
+    taken = places.groupBy("_source", "_pass").agg(F.max("_mixed").alias("_last"), F.first("_span").alias("_span"))
+    texts = named.join(taken, "_source").where("_mixed <= _last")
+    about = ((F.col("_pass") + F.col("_mixed") / 2.0**64 + 0.5) * F.col("_span")).alias("_about")
+    keys = ["_about", "_pass", *names]
+    near = places.select(about, *keys[1:], "_place").unionByName(texts.select(about, *keys[1:], "_row"), allowMissingColumns=True).repartitionByRange("_about")
+    met = near.groupBy(*keys).agg(F.first("_row", ignorenulls=True).alias("_row"), F.collect_list("_place").alias("_places"))
+    mixed = met.select("_row", F.explode("_places").alias("_place")).sortWithinPartitions("_place.slot", "_place._start")
+    words = F.regexp_extract_all("_row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    cut = F.when(F.col("_place.words").isNotNull(), F.array_join(F.slice(words, F.lit(1), F.col("_place.words")), "")).otherwise(F.col("_row.text"))
+    return mixed.select(*(cut.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in df.columns))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.components import components
-from playlog.llm.tables import meeting, saved
+from playlog.llm.tables import meeting, perhaps_in, saved
 from playlog.llm.vectors import groups, unpacked
 
 #: Words in a shingle, and the weighted Jaccard similarity from which texts are near duplicates.
@@ -199,8 +199,9 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     shared = _without_repeats(saved(members.join(sizes, "bucket"), "buckets"))
 
     wanted = shared.select("text_id", "first").distinct()
-    same = (texts["text_id"] == wanted["text_id"]) & texts["doc_id"].eqNullSafe(wanted["first"])
-    compared = texts.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, bands array<long>, darts binary, units binary")
+    likely = perhaps_in(texts, F.xxhash64("text_id", "doc_id"), wanted.select(F.xxhash64("text_id", "first"))).where("_perhaps")
+    same = (likely["text_id"] == wanted["text_id"]) & likely["doc_id"].eqNullSafe(wanted["first"])
+    compared = likely.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, bands array<long>, darts binary, units binary")
     units = saved(compared.groupBy("text_id").agg(*(F.first(c).alias(c) for c in ("bands", "darts", "units"))), "shingles")
     dealt = shared.select("text_id", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     together = meeting(dealt.join(units, "text_id"), ["bucket"], "text_id")
@@ -214,10 +215,18 @@ def near_duplicates(df: DataFrame) -> DataFrame:
 
 
 def without_duplicates(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` with one document of each class: that of the smallest ``doc_id``. Documents without words stay."""
-    classes = near_duplicates(df)
-    kept = saved(classes.where("doc_id <=> class_id and text_id = class_text").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct(), "kept")
+    """The rows of ``df`` with one document of each class: that of the smallest ``doc_id``. Documents without words stay.
+
+    Only rows that may have a copy are shuffled; all others stay where they are.
+    """
+    keep = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("class_text"))
+    classes = near_duplicates(df).groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"))
+    copies = classes.agg(F.count(F.lit(1)).alias("_n"), F.max(keep).alias("_keep")).where("_n > 1 or not _keep")
+    copies = saved(copies.select("_id", "_text", "_keep"), "copies")
     rows = df.withColumn("_hash", F.xxhash64("text"))
-    chosen = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_hash"] == kept["_text"]))
-    worded = F.col("text").rlike(r"\S")
-    return chosen.where(worded).dropDuplicates(["doc_id", "_hash"]).select(*df.columns).union(df.where(F.coalesce(~worded, F.lit(True))))
+    worded = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    marked = perhaps_in(rows, F.xxhash64("_hash", "doc_id"), copies.select(F.xxhash64("_text", "_id"))).withColumn("_perhaps", F.col("_perhaps") & worded)
+    unsure = marked.where("_perhaps")
+    chosen = unsure.join(copies, unsure["doc_id"].eqNullSafe(copies["_id"]) & (unsure["_hash"] == copies["_text"]), "left")
+    chosen = chosen.where(F.coalesce("_keep", F.lit(True))).dropDuplicates(["doc_id", "_hash"])
+    return marked.where("not _perhaps").select(*df.columns).union(chosen.select(*df.columns))

@@ -18,6 +18,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the filter that ``perhaps_in`` sends to every task: 8 MB, whatever the number of keys.
+BITS = 1 << 26
+
+
+def perhaps_in(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Add ``_perhaps``: false for rows whose ``key`` surely isn't in ``keys``, a table of one column.
+
+    The keys are marked in a bitmap of fixed size, so the rows aren't shuffled. Rows marked true
+    need an exact join; with more than some 100 million keys, that is most of them.
+    """
+    bit = lambda value: F.pmod(value, F.lit(BITS)) + 1
+    marked = keys.select(bit(F.col(keys.columns[0])).alias("_bit"))
+    maps = marked.groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_map"))
+    at = F.bitmap_bit_position(bit(key))
+    byte = F.conv(F.hex(F.substring("_map", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.withColumn("_of", F.bitmap_bucket_number(bit(key))).join(F.broadcast(maps), F.col("_of") == F.col("_bucket"), "left")
+    held = F.coalesce(F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1, F.lit(False))
+    return found.withColumn("_perhaps", held).drop("_of", "_bucket", "_map")
+
+
 def with_running_totals(df: DataFrame, group: str, part: str, order: list[str], totals: dict[str, Column]) -> DataFrame:
     """Add, per column of ``totals``, its sum over the rows before in the group.
 
