@@ -163,8 +163,9 @@ def mix(df: DataFrame, seed: int = 0) -> DataFrame:
     about = ((F.col("_pass") + F.col("_mixed") / 2.0**64 + 0.5) * F.col("_span")).alias("_about")
     keys = ["_about", "_pass", *names]
     near = places.select(about, *keys[1:], "_place").unionByName(texts.select(about, *keys[1:], "_row"), allowMissingColumns=True).repartitionByRange("_about")
-    met = near.groupBy(*keys).agg(F.first("_row", ignorenulls=True).alias("_row"), F.collect_list("_place").alias("_places"))
-    mixed = met.select("_row", F.explode("_places").alias("_place")).sortWithinPartitions("_place.slot", "_place._start")
+    text_first = Window.partitionBy(*keys).orderBy(F.col("_row").isNull())
+    met = near.withColumn("_row", F.first("_row").over(text_first)).where("_place is not null")
+    mixed = met.select("_row", "_place").sortWithinPartitions("_place.slot", "_place._start")
     words = F.regexp_extract_all("_row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.when(F.col("_place.words").isNotNull(), F.array_join(F.slice(words, F.lit(1), F.col("_place.words")), "")).otherwise(F.col("_row.text"))
     return mixed.select(*(cut.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in df.columns))
