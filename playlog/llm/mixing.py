@@ -158,9 +158,9 @@ def mix(df: DataFrame, seed: int = 0) -> DataFrame:
     placed_rows = passes.join(schedule(targets), ["_source", "_block"])
     places = saved(placed_rows.select(*names, "_pass", (F.col("source_size") / F.col("target")).alias("_span"), place.alias("_place")), "mix-places")
 
-    taken = places.groupBy("_source", "_pass").agg(F.max("_mixed").alias("_last"), F.first("_span").alias("_span"))
+    taken = saved(places.groupBy("_source", "_pass").agg(F.max("_mixed").alias("_last"), F.first("_span").alias("_span")), "mix-passes")
     texts = named.join(taken, "_source").where("_mixed <= _last")
-    about = ((F.col("_pass") + F.col("_mixed") / 2.0**64 + 0.5) * F.col("_span")).alias("_about")
+    about = F.floor((F.col("_pass") + F.col("_mixed") / 2.0**64 + 0.5) * F.col("_span") * 2.0**40).alias("_about")
     keys = ["_about", "_pass", *names]
     near = places.select(about, *keys[1:], "_place").unionByName(texts.select(about, *keys[1:], "_row"), allowMissingColumns=True).repartitionByRange("_about")
     text_first = Window.partitionBy(*keys).orderBy(F.col("_row").isNull())
