@@ -75,3 +75,28 @@ def pagerank(
                 return new.select("node", "rank")
         ranks = new
     raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that links ``a``-``b`` connect each node with: ``node, component``.
+
+    In each round every node points to its smallest neighbour, pointers are followed to
+    their end in steps that double, and the nodes met there become one. Each step follows twice as many links, so
+    a long chain takes about as many steps as its length has binary digits. Links of null are ignored.
+    """
+    edges = links.where("a != b").select("a", "b").distinct().checkpoint()
+    found = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        points = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("to")).checkpoint()
+        while True:
+            ahead = points.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            further = points.join(ahead, "to").select("node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")).checkpoint()
+            points = further.select("node", "to")
+            if further.where("moved").isEmpty():
+                break
+        ends = points.select(F.col("node").alias("component"), "to")
+        found = found.join(ends, "component", "left").select("node", F.coalesce("to", "component").alias("component")).checkpoint()
+        moved = edges.join(points.toDF("a", "x"), "a").join(points.toDF("b", "y"), "b").where("x != y")
+        edges = moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+    return found

@@ -11,6 +11,7 @@
 * ``catalogue``: songs with their spellings merged, and plays linked to them;
 * ``charts`` and ``year_review``: the weekly song chart, and each listener's year;
 * ``approx``: sketches, quantiles, sampling, MinHash similarity;
+* ``together``: songs played in the same sessions, and communities of artists;
 * ``graph``: PageRank over session transitions;
 * ``taste`` and ``recommend``: listener clusters and ALS recommendations.
 
