@@ -1,7 +1,8 @@
 """Main text of web pages, as a maximum-scoring run of words and tags.
 
 Words score by the part of the page in which they stand, tags score negative, and
-one linear scan finds the contiguous region with the largest sum. The weights come
+one linear scan finds the contiguous region with the largest sum. If that lies in an
+article, it is widened to the whole of it, so runs of tags cost no title or last paragraph. The weights come
 from labelled pages: those whose own ``<article>`` marks the main text. On other pages,
 any part that may hold main text scores like an article.
 """
@@ -33,10 +34,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never hold main text, and words in a class, id or role that say the same.
 ASIDE = frozenset("nav header footer aside form button menu dialog head".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu modal "
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu modal "
     "nav navbar navigation newsletter notice pagination popup promo related respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say nothing of what an element holds, as in ``ad-slot`` or ``comment-list``.
+HOLDERS = frozenset(
+    "area block body bottom box card container content feed form group inner item items label left link links list outer panel right row section signup slot "
+    "text thread title top unit wrap wrapper zone".split()
+)
 #: Elements that hold the main text whatever their class says of the page.
 FRAME = frozenset("html body main article".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -52,13 +58,15 @@ def _place(tag: str, attributes: str, around: tuple[str, bool]) -> tuple[str, bo
     """The part of the page that a tag opens: its name, and whether it holds no main text.
 
     Within a part without main text, everything belongs to that part. A class name counts
-    if all its words do: ``cookie-banner`` is no main text, but ``has-sidebar`` may hold it.
+    if all its words do, or say nothing: ``cookie-banner`` and ``ad-slot`` are no main text, but
+    ``has-sidebar`` may hold it.
     """
     if around[1] or tag in INLINE:
         return around
     names = [] if tag in FRAME else [re.findall("[a-z]+", n) for found in NAMES.findall(attributes) for n in "".join(found).lower().split()]
-    if odd := next((n for n in names if n and ASIDE_NAMES.issuperset(n)), None):
-        return f"{tag}.{odd[0]}", True
+    for told in ([word for word in name if word not in HOLDERS] for name in names):
+        if told and ASIDE_NAMES.issuperset(told):
+            return f"{tag}.{told[0]}", True
     if tag in ASIDE:
         return tag, True
     return (tag, False) if tag in ("article", "main", "section", "table", "ul", "ol", "body") else around
@@ -70,6 +78,7 @@ def runs(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     A tag comes as a run without text: a space where it parts words, else empty.
     """
     opened: list[tuple[str, tuple[str, bool], bool]] = []
+    count: Counter = Counter()
     place, inside, at = ("", False), False, 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -81,10 +90,12 @@ def runs(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             continue
         if not m[2]:
             opened.append((tag, place, inside))
+            count[tag] += 1
             place, inside = _place(tag, m[4], place), inside or tag == "article"
-        elif any(o[0] == tag for o in opened):
+        elif count[tag]:
             while opened:
                 name, place, inside = opened.pop()
+                count[name] -= 1
                 if name == tag:
                     break
     if at < len(page):
@@ -122,7 +133,13 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             total, begin = 0.0, len(found)
         elif total > best:
             best, region = total, (begin, len(found))
-    return " ".join(html.unescape("".join(" " if aside else text for aside, text in found[slice(*region)])).split())
+    begin, end = region
+    if any(inside for _, _, inside, _ in parts[begin:end]):
+        while begin and parts[begin - 1][2]:
+            begin -= 1
+        while end < len(parts) and parts[end][2]:
+            end += 1
+    return " ".join(html.unescape("".join(" " if aside else text for aside, text in found[begin:end])).split())
 
 
 def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
