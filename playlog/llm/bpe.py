@@ -37,6 +37,8 @@ STRETCHES = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 REMEMBERED = 200_000
 #: Texts split at once: their words share the walk of one trie.
 TOGETHER = 500
+#: Rows handed on at once, so that a worker holds the ids of few texts.
+BATCH = 2500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -214,10 +216,10 @@ def _map_column(df: DataFrame, path: str, given: str, made: str, kind: T.DataTyp
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, pieces = (_vocabulary(vocabulary.value), None) if encoding else (None, _pieces(vocabulary.value))
-        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
+        for batch in (whole.slice(at, BATCH) for whole in batches for at in range(0, whole.num_rows, BATCH)):
             rows = batch.column(batch.schema.get_field_index(given))
             if encoding:
-                found = v.encode([x or "" for x in rows.to_pylist()])
+                found = [ids for at in range(0, len(rows), TOGETHER) for ids in v.encode([x or "" for x in rows.slice(at, TOGETHER).to_pylist()])]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
             else:
