@@ -83,7 +83,7 @@ SAMPLE_SEED = 17
 
 def _uniform(seed: int) -> Column:
     """A pseudo-random number in [0, 1) from a row's place in its file and a seed."""
-    h = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    h = F.xxhash64("_metadata.file_path", "_metadata.row_index", F.lit(seed))
     return F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
 
 

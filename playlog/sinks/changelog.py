@@ -11,6 +11,11 @@ deleted or overwritten. One commit may cover several logs.
 The current state of a keyed table is the newest row per key across batches
 (``latest``); rows flagged ``_deleted`` remove their key, and ``_order``
 ranks rows of one key within a batch.
+
+A snapshot is the whole table as it stood after a batch. It is written beside
+that batch's attempts, and one row in the commit table switches readers to it:
+from then on they read the snapshot and the changes after it. Older files stay,
+so the table can also be read as it stood after an earlier batch.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +32,18 @@ DELETED = "_deleted"
 ORDER = "_order"
 
 
-COMMIT = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+# Attempt of a batch that changed nothing and so has no files.
+EMPTY = "empty"
+# Batches between two snapshots of a table.
+SNAPSHOT_EVERY = 20
+
+COMMIT = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("snapshot", T.BooleanType()),
+    ]
+)
 
 
 def _commits_path(log_path: str) -> str:
@@ -52,7 +68,7 @@ def write_attempt(
 
 def commit(spark: SparkSession, log_path: str, batch_id: int, attempt: str, covers: Sequence[int] = ()) -> None:
     """Record a written attempt, and the earlier batches ``covers`` whose rows it holds too."""
-    rows = [(int(batch_id), attempt)] + [(int(b), None) for b in covers if b != batch_id]
+    rows = [(int(batch_id), attempt, False)] + [(int(b), None, False) for b in covers if b != batch_id]
     spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").parquet(_commits_path(log_path))
 
 
@@ -74,31 +90,84 @@ def _read(reader: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def committed(spark: SparkSession, log_path: str, commits_of: str | None = None) -> DataFrame | None:
-    """All rows of the log, one committed attempt per batch; None when empty.
+def _commits(spark: SparkSession, log_path: str) -> DataFrame | None:
+    return _read(lambda: spark.read.schema(COMMIT).parquet(_commits_path(log_path)))
+
+
+def _needed(commits: DataFrame, upto: int | None, snapshots: bool) -> list[Row]:
+    """The last snapshot and the batches after it, up to batch ``upto``: one row each, with the attempt that counts."""
+    is_snapshot = F.coalesce("snapshot", F.lit(False))
+    if upto is not None:
+        commits = commits.where(F.col("batch_id") <= upto)
+    named = commits.where(~is_snapshot)
+    if snapshots:
+        since = commits.where(is_snapshot).agg(F.max("batch_id")).scalar()
+        later = since.isNull() | (F.col("batch_id") > since)
+        named = commits.where((is_snapshot & (F.col("batch_id") == since)) | (~is_snapshot & later))
+    return named.groupBy("batch_id", is_snapshot.alias("snapshot")).agg(F.min("attempt").alias("attempt")).orderBy("batch_id").collect()
+
 
-    ``commits_of`` names the log whose commits cover this one, if not its own.
+def committed(
+    spark: SparkSession, log_path: str, commits_of: str | None = None, upto: int | None = None
+) -> DataFrame | None:
+    """The rows that make up the table: the last snapshot and all later changes; None when there are none.
+
+    Each batch counts with one attempt. ``upto`` gives the table as it stood after that
+    batch; it must be the last batch of a merge. ``commits_of`` names the log whose commits
+    cover this one, if not its own. Such a log has no snapshots and is read from its start.
     """
-    commits = _read(lambda: spark.read.schema(COMMIT).parquet(_commits_path(commits_of or log_path)))
-    log = None if commits is None else _read(lambda: spark.read.parquet(log_path))
-    if log is None or "batch_id" not in log.columns:
+    commits = _commits(spark, commits_of or log_path)
+    if commits is None:
         return None
-    first = commits.where("attempt is not null").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(first, ["batch_id", "attempt"]).drop("attempt")
+    needed = _needed(commits, upto, commits_of in (None, log_path))
+    if upto is not None and needed and needed[-1].attempt is None:
+        raise ValueError(f"batch {upto} was merged together with later ones")
+    log = log_path.rstrip("/")
+    folders = [f"{log}/batch_id={r.batch_id}/attempt={r.attempt}" for r in needed if r.attempt not in (None, EMPTY)]
+    rows = _read(lambda: spark.read.option("basePath", log).parquet(*folders)) if folders else None
+    return None if rows is None else rows.drop("attempt")
+
+
+def write_snapshot(spark: SparkSession, log_path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Write the table as it stands and switch its readers to that, in one commit.
+
+    A stop before the commit leaves readers where they were.
+    """
+    log, upto = committed(spark, log_path), last_batch(spark, log_path)
+    if log is None:
+        return
+    rows = _newest(log, keys).select(*(c for c in log.columns if c != "batch_id"))
+    if partition_by:
+        rows = rows.repartition(*partition_by)
+    attempt = write_attempt(rows, log_path, upto, partition_by, f"s{uuid.uuid4().hex}")
+    spark.createDataFrame([(upto, attempt, True)], COMMIT).coalesce(1).write.mode("append").parquet(_commits_path(log_path))
+
+
+def snapshot_when_due(
+    spark: SparkSession, log_path: str, keys: Sequence[str], partition_by: Sequence[str] = (), every: int = SNAPSHOT_EVERY
+) -> None:
+    """Write a snapshot once ``every`` batches have been merged since the last one."""
+    commits = _commits(spark, log_path)
+    changes = [] if commits is None else [r for r in _needed(commits, None, True) if r.attempt is not None and not r.snapshot]
+    if len(changes) >= every:
+        write_snapshot(spark, log_path, keys, partition_by)
 
 
 def last_batch(spark: SparkSession, log_path: str) -> int | None:
     """The largest committed batch id, or None when there is none. Reads the commit table only."""
-    commits = _read(lambda: spark.read.schema(COMMIT).parquet(_commits_path(log_path)))
+    commits = _commits(spark, log_path)
     return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
 
 
-def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key (largest ``batch_id``, then ``_order``), dropping deleted keys."""
-    values = [c for c in log.columns if c not in keys and c not in ("batch_id", ORDER)]
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key that isn't deleted, with all its columns but ``batch_id``."""
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
     rank = F.struct("batch_id", ORDER) if ORDER in log.columns else F.col("batch_id")
     newest = F.max_by(F.struct(*[F.col(c) for c in values]), rank)
     table = log.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
-    if DELETED in values:
-        table = table.where(~F.col(DELETED)).drop(DELETED)
-    return table
+    return table.where(~F.col(DELETED)) if DELETED in values else table
+
+
+def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key (largest ``batch_id``, then ``_order``), dropping deleted keys."""
+    return _newest(log, keys).drop(DELETED, ORDER)

@@ -16,6 +16,8 @@ is how a scheduled job runs; otherwise queries trigger every minute.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,9 +44,10 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def _to_log(changes: DataFrame, log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _to_log(changes: DataFrame, keys: Sequence[str], log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(batch, log_path, batch_id)
+        changelog.snapshot_when_due(batch.sparkSession, log_path, keys)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -53,7 +56,7 @@ def _to_log(changes: DataFrame, log_path: str, checkpoint: str, available_now: b
 def start_play_counts(plays: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running play count per song; null titles count 0, late rows count."""
     counts = plays.groupBy(*SONG).agg(F.count("track_name").alias("play_count"))
-    return _to_log(counts, log_path, checkpoint, available_now)
+    return _to_log(counts, SONG, log_path, checkpoint, available_now)
 
 
 def play_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
@@ -68,7 +71,7 @@ def start_distinct_tracks(plays: DataFrame, log_path: str, checkpoint: str, avai
     """
     firsts = plays.select("user_id", "track_name").dropDuplicates(["user_id", "track_name"])
     counts = firsts.groupBy("user_id").agg(F.count("track_name").alias("distinct_tracks_count"))
-    return _to_log(counts, log_path, checkpoint, available_now)
+    return _to_log(counts, ["user_id"], log_path, checkpoint, available_now)
 
 
 def distinct_tracks_table(spark: SparkSession, log_path: str) -> DataFrame:
@@ -81,7 +84,7 @@ def start_daily_listeners(plays: DataFrame, log_path: str, checkpoint: str, avai
     """Running plays per (UTC day, user); the daily table is read from it."""
     timed = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     counts = timed.groupBy(utc_day("ts").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("plays"))
-    return _to_log(counts, log_path, checkpoint, available_now)
+    return _to_log(counts, ["day", "user_id"], log_path, checkpoint, available_now)
 
 
 def daily_listeners_table(spark: SparkSession, log_path: str) -> DataFrame:
@@ -120,7 +123,7 @@ def start_hourly_song_counts(
     late_query = start_late_quarantine(plays, late_path, f"{checkpoint}/late", available_now)
     on_time = plays.where(F.col("ts").isNotNull() & F.col("track_name").isNotNull() & ~_late(plays))
     counts = on_time.groupBy(F.date_trunc("hour", "ts").alias("hour"), *SONG).agg(F.count(F.lit(1)).alias("plays"))
-    return [late_query, _to_log(counts, log_path, f"{checkpoint}/counts", available_now)]
+    return [late_query, _to_log(counts, ["hour", *SONG], log_path, f"{checkpoint}/counts", available_now)]
 
 
 def hourly_song_counts_table(spark: SparkSession, log_path: str) -> DataFrame:

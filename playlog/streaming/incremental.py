@@ -70,19 +70,22 @@ class PlayTable:
     merged so far. A merge combines a slice's counts with the stored rows of
     the same keys and appends the changed rows to the table's change log,
     partitioned by UTC month of play, so a merge reads only the months its
-    slice touches.
+    slice touches. Every ``snapshot_every`` merges the whole table is written
+    as a snapshot, from which reads and merges start.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = changelog.SNAPSHOT_EVERY) -> None:
         self.spark = spark
         self.log = path.rstrip("/")
+        self.snapshot_every = snapshot_every
 
     def applied_upto(self) -> int | None:
         """The largest batch id merged so far, or None."""
         return changelog.last_batch(self.spark, self.log)
 
-    def table(self) -> DataFrame:
-        return changelog.latest(changelog.committed(self.spark, self.log), PLAY_COLUMNS).select(
+    def table(self, upto: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood after the merge that ended with batch ``upto``."""
+        return changelog.latest(changelog.committed(self.spark, self.log, upto=upto), PLAY_COLUMNS).select(
             *PLAY_COLUMNS, "submitted_at", "copies"
         )
 
@@ -120,6 +123,7 @@ class PlayTable:
                 "month",
             )
         changelog.append_batch(fresh.repartition("month"), self.log, batch_id, ("month",), covers)
+        changelog.snapshot_when_due(self.spark, self.log, PLAY_COLUMNS, ("month",), self.snapshot_every)
 
 
 def merge_listens_daily(plays: DataFrame, table: PlayTable) -> list[int]:

@@ -101,7 +101,7 @@ class SessionStore:
         )
         earliest = new.agg(F.min("ts")).first()[0]
         if earliest is None:
-            changelog.commit(self.spark, self.sessions_log, batch_id, "empty", covers)
+            changelog.commit(self.spark, self.sessions_log, batch_id, changelog.EMPTY, covers)
             return
         stored_sessions = self._before(self.sessions_log, batch_id)
         stored_plays = self._before(self.plays_log, batch_id)
@@ -146,6 +146,7 @@ class SessionStore:
         stored = new.withColumn("month", utc_month("ts")).repartition("month")
         changelog.write_attempt(stored, self.plays_log, batch_id, ("month",), attempt)
         changelog.commit(self.spark, self.sessions_log, batch_id, attempt, covers)
+        changelog.snapshot_when_due(self.spark, self.sessions_log, SESSION_KEY, (END_MONTH,))
 
     def _widened_days(self, sessions_df: DataFrame) -> DataFrame:
         """Each session once per UTC day its span, widened by the gap, touches."""
