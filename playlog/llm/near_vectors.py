@@ -1,8 +1,9 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
 A learned rotation turns vectors into balanced binary codes. Codes are cut into
-pieces, each with a table of its own, and vectors that share a piece are compared by
-their original components.
+pieces, each with a table of its own. Where vectors share a piece, their whole codes are
+compared first. Only vectors with another at a small Hamming distance are then sent
+there and compared by their original components.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from playlog.llm.vectors import as_array, groups, unpacked
 SIMILAR = 0.9
 #: Share of the pairs just at ``SIMILAR`` that may share no piece. Closer pairs are missed far less often.
 MISSED = 0.02
+#: Standard deviations above the Hamming distance expected at ``SIMILAR`` up to which vectors are compared.
+MARGIN = 4
 #: Distinct vectors from which the rotation is learned, chosen by a hash, and learning steps.
 SAMPLE, STEPS = 4000, 30
 #: Vectors of a bucket that are compared at once. Larger buckets are split into blocks, and all pairs of blocks compared.
@@ -54,6 +57,57 @@ def _units(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-300)
 
 
+def _codes(group: pa.Table) -> np.ndarray:
+    return np.asarray(group.column("codes").combine_chunks().flatten()).reshape(group.num_rows, -1)
+
+
+def _met_first(near: np.ndarray, group: pa.Table, codes: np.ndarray) -> np.ndarray:
+    """Of the ``near`` pairs in a bucket, those that share no earlier table's bucket and, between two blocks, lie in both."""
+    t, low, high = (group.column(c)[0].as_py() for c in ("t", "low", "high"))
+    np.fill_diagonal(near, False)
+    if low != high:
+        block = np.asarray(group.column("block"))
+        near &= block[:, None] != block
+    a, b = np.nonzero(near)
+    earlier = (codes[a, :t] == codes[b, :t]).any(axis=1)
+    near[a[earlier], b[earlier]] = False
+    return near
+
+
+def hamming_near(coded: DataFrame, piece: int) -> DataFrame:
+    """Where vectors meet others with a similar code: ``id`` and the bucket (``t``, ``piece``) and blocks to send it to.
+
+    ``coded`` has ``id`` and ``codes``, pieces of ``piece`` bits. Two vectors are to meet in the
+    first table that has them in one bucket.
+    """
+    listed = coded.select("id", F.posexplode("codes").alias("t", "piece"))
+    large = listed.groupBy("t", "piece").count().where(F.col("count") > BLOCK)
+    split = listed.join(large, ["t", "piece"]).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("t", F.ceil(F.col("count") / BLOCK).cast("int")))).alias("split"))
+    sent = coded.join(split, "id", "left").select("*", F.posexplode("codes").alias("t", "piece"))
+    together = meeting(sent.withColumn("blocks", F.coalesce(F.col("split")[F.col("t")], F.lit(1))).drop("split"), ["t", "piece"], "id")
+    differ = math.acos(SIMILAR) / math.pi
+    keys = ["t", "piece", "low", "high", "block", "id"]
+
+    def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for group in groups(batches, 4):
+            if group.num_rows > 1:
+                codes = _codes(group)
+                signs = ((codes[:, :, None] >> np.arange(piece)) & 1).reshape(len(codes), -1).astype(np.float32) * 2 - 1
+                bits = signs.shape[1]
+                most = bits * differ + MARGIN * math.sqrt(bits * differ * (1 - differ))
+                near = _met_first(signs @ signs.T >= bits - 2 * most, group, codes)
+                if near.any():
+                    found.append(group.select(keys).filter(pa.array(near.any(axis=1))))
+            if len(found) >= 1000:
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
+                found = []
+        if found:
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    return together.mapInArrow(similar, "t int, piece int, low int, high int, block int, id long")
+
+
 def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links and components of vectors with a cosine of at least 0.9.
 
@@ -95,29 +149,19 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
 
     coded = saved(distinct.select("id", "v", "n").mapInArrow(code, "id long, v binary, n long, codes array<int>"), "codes")
 
-    # Only ids and codes are needed to see which buckets are large, so each vector is sent to its buckets once.
-    listed = coded.select("id", F.posexplode("codes").alias("t", "piece"))
-    large = listed.groupBy("t", "piece").count().where(F.col("count") > BLOCK)
-    split = listed.join(large, ["t", "piece"]).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("t", F.ceil(F.col("count") / BLOCK).cast("int")))).alias("split"))
-    sent = coded.join(split, "id", "left").select("*", F.posexplode("codes").alias("t", "piece"))
-    together = meeting(sent.withColumn("blocks", F.coalesce(F.col("split")[F.col("t")], F.lit(1))).drop("split"), ["t", "piece"], "id")
+    candidates = saved(hamming_near(coded.select("id", "codes"), piece), "hamming-near")
+    meet = ["t", "piece", "low", "high"]
+    together = candidates.join(coded, "id").select(*meet, "block", "id", "v", "n", "codes").repartition(*meet).sortWithinPartitions(*meet)
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, leads = [], [], []
         for group in groups(batches, 4):
             if group.num_rows > 1:
-                t, low, high = (group.column(c)[0].as_py() for c in ("t", "low", "high"))
-                v, codes = _units(unpacked(group.column("v"), kind)), np.array(group.column("codes").to_pylist(), np.int32)
-                block, n, own = (np.asarray(group.column(c)) for c in ("block", "n", "id"))
-                near = v @ v.T >= SIMILAR
-                np.fill_diagonal(near, False)
-                if low != high:
-                    near &= block[:, None] != block
+                v = _units(unpacked(group.column("v"), kind))
+                n, own = (np.asarray(group.column(c)) for c in ("n", "id"))
+                near = _met_first(v @ v.T >= SIMILAR, group, _codes(group))
                 if not near.any():
                     continue
-                a, b = np.nonzero(near)
-                earlier = (codes[a, :t] == codes[b, :t]).any(axis=1)  # counted in that table
-                near[a[earlier], b[earlier]] = False
                 linked = np.flatnonzero(near.any(axis=1))
                 near = near[np.ix_(linked, linked)]
                 lead, before = own[linked], None

@@ -106,6 +106,37 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert topk.top_products(df.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_vectors_go_only_to_queries_they_may_serve(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 50)
+    random = np.random.default_rng(5)
+    centres = random.standard_normal((10, 16)) * 4
+    x = np.array([centres[i % 10] + random.standard_normal(16) * 0.05 for i in range(1000)])
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = topk._scaled(df, F.col("vec_id") % 3 == 0, "vec_id", "embedding")
+    sent = topk.gathered(rows, 5).where("not asks").groupBy("share").count().collect()
+    assert len(sent) == 7
+    assert sum(r["count"] for r in sent) < 7 * 1000 / 2
+    ints = np.floor(x * 256).astype(int)
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.top_products(df, F.col("vec_id") % 3 == 0).collect()}
+    for q in range(0, 1000, 3):
+        scores = ints @ ints[q]
+        best = [i for i in np.lexsort((np.arange(1000), -scores)) if i != q][:5]
+        assert [found[q, n] for n in range(1, 6)] == [(i, scores[i]) for i in best]
+
+
+def test_only_vectors_with_similar_codes_are_fetched(spark):
+    random = np.random.default_rng(6)
+    x = random.standard_normal((2000, 64))
+    x[1:200:2] = x[0:200:2] + random.standard_normal((100, 64)) * 0.1
+    signs = x @ near_vectors.learn_rotation(x, 120) > 0
+    codes = signs.reshape(2000, 20, 6) @ (1 << np.arange(6))
+    coded = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(codes)], "id long, codes array<int>")
+    rows = near_vectors.hamming_near(coded, 6).collect()
+    pairs = {i for i in range(0, 200, 2) if (codes[i] == codes[i + 1]).any()}
+    assert pairs | {i + 1 for i in pairs} <= {r.id for r in rows}
+    assert len(rows) < 400
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK", 40)
     monkeypatch.setattr(near_vectors, "MISSED", 1e-6)
