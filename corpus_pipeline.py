@@ -15,7 +15,7 @@ from playlog.llm.tables import saved
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.3."""
-    return queries.scored(spark, docs, sf_dir).where(F.col("score") >= queries.GOOD).select(*docs.columns)
+    return queries.scored(spark, docs, sf_dir, "_quality").where(F.col("_quality") >= queries.GOOD).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,10 +57,10 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def scored(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """``documents`` with a quality ``score``, learned from the labelled documents that aren't held out."""
+def scored(spark: SparkSession, documents: DataFrame, root: str, name: str = "score") -> DataFrame:
+    """``documents`` with a quality score in column ``name``, learned from the labelled documents that aren't held out."""
     labels = _table(spark, root, "labels").where(~held_out()).select("doc_id", F.col("quality").cast("int").alias("label"))
-    return quality.score(documents, quality.learn(labels, _table(spark, root, "documents")))
+    return quality.score(documents, quality.learn(labels, _table(spark, root, "documents")), name=name)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

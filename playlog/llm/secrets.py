@@ -178,8 +178,9 @@ def _any(tests: list[Column]) -> Column:
 
 
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace each secret in the texts by its kind in brackets; overlapping ones by that of the first."""
-    scanned = scan(df, text)
+    """Replace each secret in the texts by its kind in brackets; overlapping ones by that of the first. Other columns stay as they are."""
+    own = "_own_found" if "found" in df.columns else "found"
+    scanned = scan(df.withColumnRenamed("found", own), text)
     chosen = scanned.withColumn("found", secrets("found", limits(scanned)))
     names = F.array(*(F.lit(f"[{k}]") for k in KINDS))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
@@ -190,7 +191,7 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.concat(done["out"], mark).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
 
     clean = F.aggregate("found", start, step, lambda done: F.concat(done["out"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
-    return chosen.withColumn(text, F.when(F.size("found") > 0, clean).otherwise(F.col(text))).select(*df.columns)
+    return chosen.withColumn(text, F.when(F.size("found") > 0, clean).otherwise(F.col(text))).select(*(F.col(own).alias(c) if c == "found" else c for c in df.columns))
 
 
 def span_digests(scanned: DataFrame) -> DataFrame:

@@ -40,9 +40,16 @@ def url_key(url: str) -> Column:
     return F.coalesce(F.concat(host, F.lit(")"), F.regexp_replace(url, site, "")), F.lit(""))
 
 
+def plain_uri(path: str) -> str:
+    """A folder as Spark names it, as Arrow names it: ``s3a`` and ``s3n`` are ``s3``, and ``dbfs:/`` is mounted at ``/dbfs``."""
+    for scheme, plain in ((r"file:/+", "/"), (r"dbfs:/+", "/dbfs/"), (r"s3[an]://", "s3://")):
+        path = re.sub(f"^{scheme}", plain, path)
+    return path
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a shared folder, given as a path or URI."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+    return fs.FileSystem.from_uri(plain_uri(path))
 
 
 def _record(page_id: int | None, url: str | None, refers_to: int | None, payload: bytes) -> bytes:

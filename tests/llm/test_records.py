@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from playlog.llm import chat, near_vectors, topk, warc
+from playlog.llm import chat, near_vectors, tables, topk, warc
 from playlog.llm.components import components
 from playlog.workspace import new_folder
 
@@ -163,3 +163,11 @@ def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (None, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_a_long_chain_settles_in_few_steps(spark, monkeypatch):
+    written, save = [], tables.saved
+    monkeypatch.setattr("playlog.llm.components.saved", lambda df, name: written.append(name) or save(df, name))
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {(r.id, r.component) for r in components(chain).collect()} == {(i, 0) for i in range(1001)}
+    assert len(written) < 20
