@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.components import components
-from playlog.llm.tables import meeting, perhaps_in, saved
+from playlog.llm.tables import looked_up, perhaps_in, saved
 from playlog.llm.vectors import groups, unpacked
 
 #: Words in a shingle, and the weighted Jaccard similarity from which texts are near duplicates.
@@ -181,6 +181,49 @@ def _without_repeats(members: DataFrame) -> DataFrame:
     return saved(members.join(chosen, "bucket", "left_semi"), "distinct-buckets")
 
 
+def _compared(dealt: DataFrame, units: DataFrame) -> DataFrame:
+    """Links within each pair of blocks, ``low`` and ``high``, that the texts are dealt into."""
+    pair = ["bucket", "low", "high"]
+    together = dealt.select(*pair, "block", "text_id").join(units, "text_id").select(*pair, "block", "text_id", *units.columns[1:])
+    return saved(together.repartition(*pair).sortWithinPartitions(*pair).mapInArrow(_links, "a long, b long"), "text-links")
+
+
+def _classes(shared: DataFrame, units: DataFrame) -> DataFrame:
+    """Connected texts: ``id`` and ``component``.
+
+    A bucket of one block is compared as a whole. A larger one is dealt into blocks twice, at random,
+    and each block compared within itself, which joins most variants of one text. Then only texts
+    outside the bucket's largest component are compared with all others of the bucket.
+    """
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    buckets = shared.select("text_id", "bucket", blocks.alias("blocks"))
+    deals = buckets.withColumn("deal", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    block = F.pmod(F.xxhash64("text_id", "deal"), "blocks").cast("int") + F.col("deal") * F.col("blocks")
+    links = _compared(deals.withColumns({"block": block, "low": block, "high": block}), units)
+    found = components(links)
+    large = buckets.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    named = saved(large.join(found, F.col("text_id") == F.col("id"), "left").select("bucket", "text_id", F.coalesce("component", "text_id").alias("component")), "large-buckets")
+    parts = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    apart = sizes.where("n > main.n").select(
+        "bucket",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("outer"),
+        F.ceil(F.col("main.n") / BLOCK).cast("int").alias("inner"),
+    )
+    inside = F.col("component") == F.col("main")
+    hashed = F.xxhash64("text_id")
+    dealt = named.join(apart, "bucket").withColumn(
+        "block", F.when(inside, F.col("outer") + F.pmod(hashed, "inner")).otherwise(F.pmod(hashed, "outer")).cast("int")
+    )
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)))
+    more = _compared(met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}), units)
+    return found if more.isEmpty() else components(links.union(more))
+
+
 def near_duplicates(df: DataFrame) -> DataFrame:
     """The class of near duplicates of each document: ``doc_id``, ``text_id``, ``class_id``, ``class_text``.
 
@@ -188,8 +231,8 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     is the smallest ``doc_id`` of the class and ``class_text`` that document's ``text_id``, a
     hash of the text. A document without words is a class of its own.
 
-    Equal texts are compared once. Within a bucket all pairs count, so no link there is
-    missed, but only links that connect its texts leave the task.
+    Equal texts are compared once. Within a bucket, two texts stay uncompared only if others
+    connect them already, so no class is split.
     """
     texts = df.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     sketched = saved(texts.mapInArrow(_sketched, "doc_id long, text_id long, bands array<long>"), "sketches")
@@ -203,15 +246,15 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     same = (likely["text_id"] == wanted["text_id"]) & likely["doc_id"].eqNullSafe(wanted["first"])
     compared = likely.join(wanted, same, "left_semi").select("text_id", "text").mapInArrow(_shingled, "text_id long, bands array<long>, darts binary, units binary")
     units = saved(compared.groupBy("text_id").agg(*(F.first(c).alias(c) for c in ("bands", "darts", "units"))), "shingles")
-    dealt = shared.select("text_id", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    together = meeting(dealt.join(units, "text_id"), ["bucket"], "text_id")
-    classes = components(together.mapInArrow(_links, "a long, b long"))
-
-    named = sketched.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-    worded = named.where("bands is not null")
-    first = worded.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("first"))
-    found = worded.join(first, "component").select("doc_id", "text_id", F.col("first.doc_id").alias("class_id"), F.col("first.text_id").alias("class_text"))
-    return found.union(named.where("bands is null").select("doc_id", "text_id", F.col("doc_id").alias("class_id"), F.col("text_id").alias("class_text")))
+    linked = distinct.select("text_id", "first").join(_classes(shared, units).withColumnRenamed("id", "text_id"), "text_id", "left")
+    named = saved(linked.withColumn("component", F.coalesce("component", "text_id")), "text-classes")
+    first = named.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "text_id")).alias("of"))
+    first = first.select("component", F.col("of.first").alias("class_id"), F.col("of.text_id").alias("class_text"))
+    of_text = saved(looked_up(named, first, "component").select("text_id", "class_id", "class_text"), "text-classes")
+
+    worded = looked_up(sketched.where("bands is not null").select("doc_id", "text_id"), of_text, "text_id")
+    alone = sketched.where("bands is null").select("doc_id", "text_id", F.col("doc_id").alias("class_id"), F.col("text_id").alias("class_text"))
+    return worded.select(*alone.columns).union(alone)
 
 
 def without_duplicates(df: DataFrame) -> DataFrame:

@@ -38,6 +38,23 @@ def perhaps_in(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return found.withColumn("_perhaps", held).drop("_of", "_bucket", "_map")
 
 
+#: Share of a table's rows beyond which a key counts as frequent, so no table has over 1,000 such keys.
+FREQUENT = 0.001
+
+
+def looked_up(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Join ``df`` with ``other``, which has one row per ``key``, however many rows of ``df`` share a key.
+
+    Rows of frequent keys stay where they are, and the few rows of ``other`` that they need are sent
+    to every task. All other rows are shuffled. ``df`` is read more than once, so it should be stored.
+    """
+    most = df.count() * FREQUENT
+    often = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select(key)
+    frequent = saved(other.join(often, key), "frequent-keys")
+    rest = df.join(F.broadcast(frequent.select(key)), key, "left_anti").join(other, key)
+    return df.join(F.broadcast(frequent), key).unionByName(rest)
+
+
 def with_running_totals(df: DataFrame, group: str, part: str, order: list[str], totals: dict[str, Column]) -> DataFrame:
     """Add, per column of ``totals``, its sum over the rows before in the group.
 
