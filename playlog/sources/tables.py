@@ -48,6 +48,16 @@ PROFILES_SCHEMA = T.StructType(
 )
 
 
+QUEUE_PLAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("artist_name", T.StringType()),
+        T.StructField("track_name", T.StringType()),
+    ]
+)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -68,3 +78,9 @@ def read_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Listener profiles, one row per registered account."""
     use_utc(spark)
     return spark.read.schema(PROFILES_SCHEMA).parquet(table_path(root, "listener_profiles"))
+
+
+def read_queue_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays from players with a play queue, which run albums and playlists in order."""
+    use_utc(spark)
+    return spark.read.schema(QUEUE_PLAYS_SCHEMA).parquet(table_path(root, "queue_plays"))
