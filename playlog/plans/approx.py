@@ -7,12 +7,16 @@ HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna quantiles
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
 from ..operators import sessions as S
 from ..operators.counts import SONG
+from ..sinks.files import broadcast_if_small, stored
 from ..sources.tables import LISTEN_COLUMNS, read_listens
 
 # Relative standard deviation asked of HyperLogLog++ sketches.
@@ -111,6 +115,7 @@ def sample_plays_per_user(spark: SparkSession, root: str) -> DataFrame:
 MINHASH_BANDS = 70
 MINHASH_ROWS = 4
 MIN_SIMILARITY = 0.5
+DEVIATIONS = 5
 
 
 def similar_candidates(
@@ -121,17 +126,24 @@ def similar_candidates(
 ) -> DataFrame:
     """``user_a, user_b, na, nb``: pairs that agree on a band of their MinHash signatures, and their set sizes.
 
-    A user's whole signature is one aggregate, combined before the shuffle.
-    Pairs whose sizes alone keep them below ``threshold`` are left out.
+    A user's items are brought together first, so that signatures are never shuffled in parts.
+    Pairs whose sizes alone keep them below ``threshold`` are left out, and so are those whose
+    signatures agree in too few places: each row carries one bit per place, which agrees with
+    probability (1 + similarity) / 2. Pairs at the threshold lie ``DEVIATIONS`` standard deviations above the limit.
     """
-    minima = [F.min(F.xxhash64("item", F.lit(f))).alias(f"h{f}") for f in range(bands * rows)]
-    signatures = pairs.groupBy("user").agg(F.count(F.lit(1)).alias("n"), *minima)
+    places = bands * rows
+    minima = [F.min(F.xxhash64("item", F.lit(f))).alias(f"h{f}") for f in range(places)]
+    signatures = pairs.repartition("user").groupBy("user").agg(F.count(F.lit(1)).alias("n"), *minima)
     keys = [F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
-    band = signatures.select("user", "n", F.explode(F.array(*keys)).alias("key"))
-    a = band.select(F.col("user").alias("user_a"), F.col("n").alias("na"), "key")
-    b = band.select(F.col("user").alias("user_b"), F.col("n").alias("nb"), "key")
-    alike = F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb")
-    return a.join(b, "key").where((F.col("user_a") < F.col("user_b")) & alike).drop("key").distinct()
+    bits = [F.shiftleft(F.col(f"h{f}").bitwiseAND(F.lit(1)), f % 64) for f in range(places)]
+    words = [reduce(Column.bitwiseOR, bits[w : w + 64]) for w in range(0, places, 64)]
+    band = signatures.select("user", "n", F.array(*words).alias("bits"), F.explode(F.array(*keys)).alias("key"))
+    a = band.select(F.col("user").alias("user_a"), F.col("n").alias("na"), F.col("bits").alias("_a"), "key")
+    b = band.select(F.col("user").alias("user_b"), F.col("n").alias("nb"), F.col("bits").alias("_b"), "key")
+    differ = reduce(Column.__add__, (F.bit_count(F.col("_a")[w].bitwiseXOR(F.col("_b")[w])) for w in range(len(words))))
+    most = places * (1 - threshold) / 2 + DEVIATIONS * math.sqrt(places * (1 - threshold**2) / 4)
+    alike = (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb")) & (differ <= most)
+    return a.join(b, "key").where((F.col("user_a") < F.col("user_b")) & alike).select("user_a", "user_b", "na", "nb").distinct()
 
 
 def similar_users(
@@ -147,7 +159,8 @@ def similar_users(
     exact and recall is what the banding gives (above 0.9999 at similarity 0.6
     with the defaults).
     """
-    left = similar_candidates(pairs, threshold, bands, rows).join(pairs.withColumnRenamed("user", "user_a"), "user_a")
+    pairs = stored(pairs, "user-items")
+    left = broadcast_if_small(stored(similar_candidates(pairs, threshold, bands, rows), "candidates")).join(pairs.withColumnRenamed("user", "user_a"), "user_a")
     shared = left.join(pairs.withColumnRenamed("user", "user_b"), ["user_b", "item"])
     sized = shared.groupBy("user_a", "user_b", "na", "nb").agg(F.count(F.lit(1)).alias("inter"))
     sim = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ..workspace import new_folder
 
+#: Rows of a narrow table that every task may hold at once.
+BROADCAST_ROWS = 2_000_000
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new Parquet folder; fail if the folder exists."""
@@ -34,3 +37,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Send a stored table to every task if it has at most ``rows`` rows, so that joins with it shuffle nothing.
+
+    A larger one is left as it is, and Spark chooses how to join it.
+    """
+    return F.broadcast(table) if table.count() <= rows else table

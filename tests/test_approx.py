@@ -133,3 +133,10 @@ def test_minhash_finds_made_up_overlapping_sets(spark):
     rows += [("u3", f"t{i}") for i in range(5, 25)] + [("u4", "x")]
     got = {(r.user_a, r.user_b): r.similarity_estimate for r in similar_users(spark.createDataFrame(rows, "user string, item string")).collect()}
     assert got == {("u1", "u2"): pytest.approx(0.9)}
+
+
+def test_candidates_leave_out_sets_that_share_little(spark):
+    # Made-up sets: 200 users with a quarter of 400 items each, about 14% alike. About 3% of their pairs agree on a band.
+    rows = spark.range(200).selectExpr("CAST(id AS STRING) AS user", "explode(sequence(0, 399)) AS n")
+    rows = rows.where("pmod(xxhash64(user, n), 4) = 0").selectExpr("user", "CAST(n AS STRING) AS item")
+    assert approx.similar_candidates(rows).count() < 0.01 * 200 * 199 / 2
