@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.repeats import repeated_hashes, with_hashes, without_hashes
+
 DELETED = "_deleted"
 # Optional rank of rows within one batch: for a key, the highest wins.
 ORDER = "_order"
@@ -36,6 +38,8 @@ ORDER = "_order"
 EMPTY = "empty"
 # Batches between two snapshots of a table.
 SNAPSHOT_EVERY = 20
+# Rows that one task writes into partition folders.
+ROWS_PER_TASK = 250_000
 
 COMMIT = T.StructType(
     [
@@ -50,6 +54,11 @@ def _commits_path(log_path: str) -> str:
     return f"{log_path.rstrip('/')}-commits"
 
 
+def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, about ``count`` of them, in as many tasks as they need: each task writes a file per partition folder."""
+    return rows.coalesce(1 + count // ROWS_PER_TASK)
+
+
 def write_attempt(
     rows: DataFrame, log_path: str, batch_id: int, partition_by: Sequence[str] = (), attempt: str | None = None
 ) -> str:
@@ -128,7 +137,9 @@ def committed(
     return None if rows is None else rows.drop("attempt")
 
 
-def write_snapshot(spark: SparkSession, log_path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+def write_snapshot(
+    spark: SparkSession, log_path: str, keys: Sequence[str], partition_by: Sequence[str] = (), rare_changes: bool = False
+) -> None:
     """Write the table as it stands and switch its readers to that, in one commit.
 
     A stop before the commit leaves readers where they were.
@@ -136,21 +147,26 @@ def write_snapshot(spark: SparkSession, log_path: str, keys: Sequence[str], part
     log, upto = committed(spark, log_path), last_batch(spark, log_path)
     if log is None:
         return
-    rows = _newest(log, keys).select(*(c for c in log.columns if c != "batch_id"))
+    rows = _newest(log, keys, rare_changes).select(*(c for c in log.columns if c != "batch_id"))
     if partition_by:
-        rows = rows.repartition(*partition_by)
+        rows = in_few_files(rows, log.count())
     attempt = write_attempt(rows, log_path, upto, partition_by, f"s{uuid.uuid4().hex}")
     spark.createDataFrame([(upto, attempt, True)], COMMIT).coalesce(1).write.mode("append").parquet(_commits_path(log_path))
 
 
 def snapshot_when_due(
-    spark: SparkSession, log_path: str, keys: Sequence[str], partition_by: Sequence[str] = (), every: int = SNAPSHOT_EVERY
+    spark: SparkSession,
+    log_path: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    every: int = SNAPSHOT_EVERY,
+    rare_changes: bool = False,
 ) -> None:
     """Write a snapshot once ``every`` batches have been merged since the last one."""
     commits = _commits(spark, log_path)
     changes = [] if commits is None else [r for r in _needed(commits, None, True) if r.attempt is not None and not r.snapshot]
     if len(changes) >= every:
-        write_snapshot(spark, log_path, keys, partition_by)
+        write_snapshot(spark, log_path, keys, partition_by, rare_changes)
 
 
 def last_batch(spark: SparkSession, log_path: str) -> int | None:
@@ -159,15 +175,23 @@ def last_batch(spark: SparkSession, log_path: str) -> int | None:
     return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
 
 
-def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest(log: DataFrame, keys: Sequence[str], rare_changes: bool = False) -> DataFrame:
     """The newest row of each key that isn't deleted, with all its columns but ``batch_id``."""
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     rank = F.struct("batch_id", ORDER) if ORDER in log.columns else F.col("batch_id")
     newest = F.max_by(F.struct(*[F.col(c) for c in values]), rank)
-    table = log.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
+    changed = repeated_hashes(log, keys) if rare_changes else None
+    several = with_hashes(log, keys, changed) if rare_changes else log
+    table = several.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
+    if rare_changes:
+        table = without_hashes(log, keys, changed).select(*keys, *values).unionByName(table)
     return table.where(~F.col(DELETED)) if DELETED in values else table
 
 
-def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key (largest ``batch_id``, then ``_order``), dropping deleted keys."""
-    return _newest(log, keys).drop(DELETED, ORDER)
+def latest(log: DataFrame, keys: Sequence[str], rare_changes: bool = False) -> DataFrame:
+    """The newest row per key (largest ``batch_id``, then ``_order``), dropping deleted keys.
+
+    With ``rare_changes``, for tables where most keys have one row in the log, only the
+    keys that have several are grouped; the other rows are not shuffled.
+    """
+    return _newest(log, keys, rare_changes).drop(DELETED, ORDER)

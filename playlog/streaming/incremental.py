@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_month
+from ..operators.counts import join_same
+from ..operators.repeats import repeated_hashes, with_hashes, without_hashes
 from ..sinks import changelog
 from ..sources.tables import PLAY_COLUMNS
 from .sessions import SessionStore
@@ -85,7 +87,7 @@ class PlayTable:
 
     def table(self, upto: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the merge that ended with batch ``upto``."""
-        return changelog.latest(changelog.committed(self.spark, self.log, upto=upto), PLAY_COLUMNS).select(
+        return changelog.latest(changelog.committed(self.spark, self.log, upto=upto), PLAY_COLUMNS, rare_changes=True).select(
             *PLAY_COLUMNS, "submitted_at", "copies"
         )
 
@@ -93,37 +95,36 @@ class PlayTable:
         done = self.applied_upto()
         if done is not None and batch_id <= done:
             return
-        fresh = (
-            plays.groupBy(*PLAY_COLUMNS)
-            .agg(F.min("submitted_at").alias("submitted_at"), F.count(F.lit(1)).alias("copies"))
-            .withColumn("month", utc_month("ts"))
-        )
-        months = [r.month for r in fresh.select("month").distinct().collect()]
+        fresh = plays.select(*PLAY_COLUMNS, "submitted_at")
+        sizes = fresh.groupBy(utc_month("ts").alias("month")).agg(F.count(F.lit(1)).alias("n")).collect()
         log = changelog.committed(self.spark, self.log)
+        recent = None
         if log is not None:
             # A play's key holds its time, so its stored row lies in the same
             # month partition: only the months in this batch are read.
-            known = [m for m in months if m is not None]
-            in_batch = F.col("month").isin(known)
-            if None in months:
+            in_batch = F.col("month").isin([r.month for r in sizes if r.month is not None])
+            if any(r.month is None for r in sizes):
                 in_batch = in_batch | F.col("month").isNull()
             recent = log.where((F.col("batch_id") < batch_id) & in_batch).drop("month")
-            stored = changelog.latest(recent, PLAY_COLUMNS)
-            s = stored.select(
-                *[F.col(c).alias(f"_s_{c}") for c in PLAY_COLUMNS],
-                F.col("submitted_at").alias("_s_sub"),
-                F.col("copies").alias("_s_copies"),
-            )
-            cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in PLAY_COLUMNS]
-            joined = fresh.join(s, cond, "left")
-            fresh = joined.select(
-                *PLAY_COLUMNS,
-                F.least("submitted_at", "_s_sub").alias("submitted_at"),
-                (F.col("copies") + F.coalesce(F.col("_s_copies"), F.lit(0))).alias("copies"),
-                "month",
-            )
-        changelog.append_batch(fresh.repartition("month"), self.log, batch_id, ("month",), covers)
-        changelog.snapshot_when_due(self.spark, self.log, PLAY_COLUMNS, ("month",), self.snapshot_every)
+        # Most plays are new and submitted once. Only the others are grouped and joined.
+        again = repeated_hashes(fresh, PLAY_COLUMNS, recent)
+        once = without_hashes(fresh, PLAY_COLUMNS, again).withColumn("copies", F.lit(1).cast("long"))
+        merged = self._merged(with_hashes(fresh, PLAY_COLUMNS, again), None if recent is None else with_hashes(recent, PLAY_COLUMNS, again))
+        rows = once.unionByName(merged).withColumn("month", utc_month("ts"))
+        changelog.append_batch(changelog.in_few_files(rows, sum(r.n for r in sizes)), self.log, batch_id, ("month",), covers)
+        changelog.snapshot_when_due(self.spark, self.log, PLAY_COLUMNS, ("month",), self.snapshot_every, rare_changes=True)
+
+    def _merged(self, plays: DataFrame, recent: DataFrame | None) -> DataFrame:
+        """One row per play, with its copies in ``plays`` and in the stored rows ``recent``."""
+        counted = plays.groupBy(*PLAY_COLUMNS).agg(F.min("submitted_at").alias("submitted_at"), F.count(F.lit(1)).alias("copies"))
+        if recent is None:
+            return counted
+        stored = changelog.latest(recent, PLAY_COLUMNS).select(*PLAY_COLUMNS, F.col("submitted_at").alias("_sub"), F.col("copies").alias("_copies"))
+        return join_same(counted, stored, PLAY_COLUMNS, "left").select(
+            *PLAY_COLUMNS,
+            F.least("submitted_at", "_sub").alias("submitted_at"),
+            (F.col("copies") + F.coalesce(F.col("_copies"), F.lit(0))).alias("copies"),
+        )
 
 
 def merge_listens_daily(plays: DataFrame, table: PlayTable) -> list[int]:
