@@ -16,30 +16,32 @@ so far (partitioned by UTC month of play) and the session table keyed by
 
 Sessions not touched keep their rows: they lie more than a gap away from
 every new play, so their boundaries cannot change. The session log is
-partitioned by the UTC month a session ends; a session only ever grows, so
-the months of its versions never decrease, and a batch reads only the months
-from its earliest play (less the gap) onwards, never the older history. A batch is computed from
+partitioned by the UTC month a session ends. A batch reads the bounds of the
+sessions around the days it has plays on, and the plays of the touched
+sessions' months, so a play with a reset clock doesn't make it read all
+history. A batch is computed from
 the logs' state before it (``batch_id`` below its own), so replaying a batch
 gives the same rows, and readers keep one attempt per batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_ticks, floor_div, ticks_per_second, utc_month
 from ..operators import sessions as S
 from ..sinks import changelog
+from ..sinks.files import broadcast_if_small, stored
 
 SESSION_KEY = ("user_id", "started_at")
 # Partition column of the session log: the UTC month in which a session ends.
 END_MONTH = "end_month"
 SESSION_COLUMNS = ("user_id", "started_at", "ended_at", "duration", "play_count", "tracks_played")
 DAY_SECONDS = 86_400
+NEAR_DAYS = 30
 
 
 class SessionStore:
@@ -84,7 +86,7 @@ class SessionStore:
         log = changelog.committed(self.spark, self.sessions_log)
         if log is None:
             raise ValueError("the session store is empty")
-        return changelog.latest(log, SESSION_KEY).select(*SESSION_COLUMNS)
+        return changelog.latest(log, SESSION_KEY, rare_changes=True).select(*SESSION_COLUMNS)
 
     def apply(self, plays: DataFrame, batch_id: int, covers: Sequence[int] = ()) -> None:
         """Merge a batch of plays; a batch already applied changes nothing.
@@ -99,8 +101,8 @@ class SessionStore:
         new = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
             "user_id", "ts", "artist_name", "track_name"
         )
-        earliest = new.agg(F.min("ts")).first()[0]
-        if earliest is None:
+        sizes = new.groupBy(floor_div(F.unix_seconds("ts"), DAY_SECONDS).alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
+        if not sizes:
             changelog.commit(self.spark, self.sessions_log, batch_id, changelog.EMPTY, covers)
             return
         stored_sessions = self._before(self.sessions_log, batch_id)
@@ -109,14 +111,11 @@ class SessionStore:
             region = new
             replaced = None
         else:
-            # Only sessions ending within a gap of the earliest new play or
-            # later can be touched; older months of the log are not read.
-            reach = earliest - dt.timedelta(seconds=self.gap_seconds)
-            first_month = dt.date(reach.year, reach.month, 1)
-            recent = stored_sessions.where(F.col(END_MONTH) >= F.lit(first_month))
-            current = changelog.latest(recent, SESSION_KEY)
-            touched = self._touched(current, new)
-            replaced = touched.select(*SESSION_KEY, "ended_at")
+            # Only the bounds of sessions around the days played on are read.
+            recent = stored_sessions.where(self._around([r.day for r in sizes]))
+            bounds = recent.select(*SESSION_KEY, "ended_at", "batch_id", changelog.DELETED, changelog.ORDER)
+            touched = broadcast_if_small(stored(self._touched(changelog.latest(bounds, SESSION_KEY), new), "touched-sessions"))
+            replaced = touched
             old_plays = self._plays_of(stored_plays.drop("batch_id"), touched)
             region = old_plays.unionByName(new)
         rebuilt = S.sessions(
@@ -142,11 +141,31 @@ class SessionStore:
                 utc_month("ended_at").alias(END_MONTH),
             )
             rows = rows.unionByName(tombstones)
-        attempt = changelog.write_attempt(rows.repartition(END_MONTH), self.sessions_log, batch_id, (END_MONTH,))
-        stored = new.withColumn("month", utc_month("ts")).repartition("month")
-        changelog.write_attempt(stored, self.plays_log, batch_id, ("month",), attempt)
+        count = sum(r.n for r in sizes)
+        attempt = changelog.write_attempt(changelog.in_few_files(rows, count), self.sessions_log, batch_id, (END_MONTH,))
+        received = changelog.in_few_files(new.withColumn("month", utc_month("ts")), count)
+        changelog.write_attempt(received, self.plays_log, batch_id, ("month",), attempt)
         changelog.commit(self.spark, self.sessions_log, batch_id, attempt, covers)
-        changelog.snapshot_when_due(self.spark, self.sessions_log, SESSION_KEY, (END_MONTH,))
+        changelog.snapshot_when_due(self.spark, self.sessions_log, SESSION_KEY, (END_MONTH,), rare_changes=True)
+
+    def _around(self, days: Sequence[int]) -> Column:
+        """True for rows of the session log that may lie within a gap of a play on one of the ``days`` since 1970.
+
+        A session only ever grows, so where an older row of it is found, the newer ones are
+        too. Deletions have no end and are all found. Days less than ``NEAR_DAYS`` apart share one condition.
+        """
+        spans: list[list[int]] = []
+        for day in sorted(days):
+            if spans and day - spans[-1][1] < NEAR_DAYS:
+                spans[-1][1] = day
+            else:
+                spans.append([day, day])
+        found = F.col("ended_at").isNull()
+        for first, last in spans:
+            ends = F.col("ended_at") >= F.timestamp_seconds(F.lit(first * DAY_SECONDS - self.gap_seconds))
+            starts = F.col("started_at") <= F.timestamp_seconds(F.lit((last + 1) * DAY_SECONDS + self.gap_seconds))
+            found = found | (ends & starts)
+        return found
 
     def _widened_days(self, sessions_df: DataFrame) -> DataFrame:
         """Each session once per UTC day its span, widened by the gap, touches."""
@@ -155,6 +174,7 @@ class SessionStore:
         hi = floor_div(F.unix_seconds("ended_at") + pad, DAY_SECONDS)
         return sessions_df.select(
             *SESSION_KEY,
+            "ended_at",
             epoch_ticks("started_at", self.precision).alias("_lo"),
             epoch_ticks("ended_at", self.precision).alias("_hi"),
             F.explode(F.sequence(lo, hi)).alias("_day"),
@@ -175,15 +195,12 @@ class SessionStore:
         else:
             near = (F.col("_t") >= F.col("_lo") - limit) & (F.col("_t") <= F.col("_hi") + limit)
         hits = spans.join(points, ["user_id", "_day"]).where(near)
-        return hits.select(*SESSION_KEY).distinct().join(current, list(SESSION_KEY)).select(
-            *SESSION_KEY, "ended_at"
-        )
+        return hits.select(*SESSION_KEY, "ended_at").distinct()
 
-    def _plays_of(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+    def _plays_of(self, plays: DataFrame, touched: DataFrame) -> DataFrame:
         """Stored plays falling inside the touched sessions' spans.
 
-        The join is on the play log's ``month`` partition column, so Spark can
-        prune the months no touched session covers.
+        Only the months that touched sessions cover are read.
         """
         spans = touched.select(
             "user_id",
@@ -194,7 +211,8 @@ class SessionStore:
             ).alias("month"),
         )
         inside = (F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi"))
-        return stored.join(spans, ["user_id", "month"]).where(inside).select("user_id", "ts", "artist_name", "track_name")
+        months = [r.month for r in spans.select("month").distinct().collect()]
+        return plays.where(F.col("month").isin(months)).join(spans, ["user_id", "month"]).where(inside).select("user_id", "ts", "artist_name", "track_name")
 
 
 def apply_stream_batch(store: SessionStore):

@@ -95,3 +95,11 @@ def test_stop_between_the_two_session_logs(spark, monkeypatch):
     assert store.applied_upto() is None
     store.apply(plays, 0)
     assert [(r.started_at.minute, r.play_count) for r in store.table().collect()] == [(0, 3)]
+
+
+def test_a_reset_clock_finds_no_later_sessions(spark):
+    rows = "('u', timestamp'1970-01-01 00:10:00', timestamp'1970-01-01 00:20:00'), ('u', timestamp'2022-03-01 10:00:00', timestamp'2022-03-01 11:00:00')"
+    log = spark.sql(f"SELECT * FROM VALUES {rows} AS t(user_id, started_at, ended_at)")
+    store = SessionStore(spark, new_folder(spark, "sessions"))
+    assert [r.started_at.year for r in log.where(store._around([0])).collect()] == [1970]
+    assert log.where(store._around([0, 19052])).count() == 2  # 2022-03-01 is day 19,052
