@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from playlog.operators.graph import pagerank
 from playlog.plans import behaviour, graph
@@ -47,3 +48,9 @@ def test_track_pagerank_matches_dense_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-6
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-7
+
+
+def test_a_node_without_name_keeps_its_rank(spark):
+    rows = [("a", None, 1.0), (None, "b", 1.0), ("b", "a", 1.0)]
+    got = {r.node: r.rank for r in pagerank(spark.createDataFrame(rows, "src string, dst string, weight double")).collect()}
+    assert got == {node: pytest.approx(1 / 3) for node in ("a", "b", None)}
