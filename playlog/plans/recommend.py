@@ -6,10 +6,10 @@ partition's offset comes from a table with one row per partition) and
 checkpointed, so ids stay fixed if a task is recomputed.
 
 Each listener gets the ``k`` highest-scoring songs they never played. ALS
-returns a listener's top ``n`` songs, played or not; asking for ``k`` plus the
-number of songs the listener played always leaves ``k`` unplayed ones. That
-number is rounded up to a power of two, and listeners who share it are asked for
-together: a list is at most twice as long as needed, and there are few groups.
+returns a listener's top ``n`` songs, played or not. A short list usually holds
+``k`` unplayed ones, and these are then the best. Listeners whose list doesn't are asked for again
+with a list ``ASK_MORE`` times as long, up to ``k`` plus the number of songs they
+played, which always leaves ``k`` unplayed ones.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ REG = 0.1
 ALPHA = 10.0
 SEED = 7
 TOP = 10
+# Length of the first lists, as a multiple of the songs wanted, and how much longer each next one is.
+FIRST_ASK, ASK_MORE = 8, 6
 
 
 def dense_ids(keys: DataFrame, name: str) -> DataFrame:
@@ -83,13 +85,18 @@ def fit_implicit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITE
 
 def recommend_unplayed(model: ALSModel, ratings: DataFrame, k: int = TOP) -> DataFrame:
     """``u, rank, i, score``: each listener's ``k`` best-scoring unplayed songs."""
-    needed = F.count(F.lit(1)) + k
-    asked = ratings.groupBy("u").agg(F.pow(F.lit(2), F.length(F.bin(needed - 1))).cast("int").alias("ask")).checkpoint()
-    sizes = sorted(r.ask for r in asked.select("ask").distinct().collect())
-    recs = reduce(DataFrame.union, [model.recommendForUserSubset(asked.where(F.col("ask") == n).select("u"), n) for n in sizes])
-    flat = recs.select("u", F.inline("recommendations")).select("u", "i", F.col("rating").alias("score"))
-    unplayed = flat.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
-    return top_k_per_group(unplayed, ["u"], k, [desc("score"), asc("i")]).select("u", "rank", "i", "score")
+    pending = ratings.groupBy("u").agg((F.count(F.lit(1)) + k).alias("needed")).checkpoint()
+    found, ask = [], FIRST_ASK * k
+    while not found or not pending.isEmpty():
+        recs = model.recommendForUserSubset(pending.select("u"), ask)
+        flat = recs.select("u", F.inline("recommendations")).select("u", "i", F.col("rating").alias("score"))
+        unplayed = flat.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
+        best = top_k_per_group(unplayed, ["u"], k, [desc("score"), asc("i")]).select("u", "rank", "i", "score").checkpoint()
+        full = best.where(F.col("rank") == k).select("u")
+        short = pending.where(F.col("needed") > ask).join(full, "u", "left_anti").checkpoint()
+        found.append(best.join(short, "u", "left_anti"))
+        pending, ask = short, ask * ASK_MORE
+    return reduce(DataFrame.union, found)
 
 
 def track_recommendations_als(spark: SparkSession, root: str) -> DataFrame:

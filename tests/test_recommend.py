@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from playlog.plans import recommend
 from playlog.sources import read_listens
@@ -46,3 +47,20 @@ def test_unplayed_top_ten_matches_brute_force(spark):
         assert all(m[1] not in played[u] for m in mine)
         for (_, i, s), (ws, wi) in zip(mine, want):
             assert abs(s - ws) < 1e-4
+
+
+def test_short_lists_come_first(spark):
+    asked = []
+
+    class LatestFirst:
+        """Made-up model that prefers songs with high numbers."""
+
+        def recommendForUserSubset(self, users, n):
+            asked.append(n)
+            songs = F.transform(F.sequence(F.lit(999), F.lit(1000 - n), F.lit(-1)), lambda i: F.struct(i.alias("i"), i.cast("float").alias("rating")))
+            return users.select("u", songs.alias("recommendations"))
+
+    played = [(1, i) for i in range(500)] + [(2, i) for i in range(900, 1000)]
+    best = recommend.recommend_unplayed(LatestFirst(), spark.createDataFrame(played, "u int, i int"), k=10).collect()
+    assert {(r.u, r.rank, r.i) for r in best} == {(1, n, 1000 - n) for n in range(1, 11)} | {(2, n, 900 - n) for n in range(1, 11)}
+    assert asked == [80, 480]
