@@ -9,7 +9,8 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.tables import PLAY_COLUMNS, read_listens
+from ..operators.counts import SONG
+from ..sources.tables import read_listens
 from ..streaming.incremental import PlayTable, merge_by_day, submission_days
 from ..workspace import new_folder
 from .reports import REPORTS, distinct_tracks_from, top_sessions_from, top_tracks_from
@@ -36,7 +37,7 @@ def numbered(ordered: DataFrame, name: str = "position") -> DataFrame:
 def reports_at(table: PlayTable, batch_id: int) -> dict[str, DataFrame]:
     """The reports on the play table as it stood after a merge, each play counting once."""
     stored = new_folder(table.spark, "restored")
-    table.table(batch_id).select(*PLAY_COLUMNS).write.parquet(stored)
+    table.table(batch_id).select("user_id", "ts", *SONG).write.parquet(stored)
     plays = table.spark.read.parquet(stored)
     return dict(zip(REPORTS, (distinct_tracks_from(plays), top_tracks_from(plays), top_sessions_from(plays)), strict=True))
 
