@@ -32,3 +32,11 @@ def test_components_of_chains_and_stars(spark):
     found = {r.node: r.component for r in connected_components(chain.union(star).union(odd)).collect()}
     assert found == {i: 0 for i in range(1001)} | {i: 2000 for i in range(2000, 2050)} | {6000: 6000, 6001: 6000}
     assert connected_components(odd.where("false")).count() == 0
+
+
+def test_pairs_are_counted_where_they_are_made(spark):
+    rows = [(b, i) for b in range(5) for i in range(10)]
+    _, found = pairs.frequent_pairs(spark.createDataFrame(rows, "b long, x long"), ["b"], ["x"], 3)
+    assert found.count() == 45
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
